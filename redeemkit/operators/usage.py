@@ -80,17 +80,19 @@ def coupon_redemption_counts(online: DataFrame) -> DataFrame:
     return redemptions(online).groupBy("Coupon_id").agg(F.count(F.lit(1)).alias("count"))
 
 
-COUPON_ORDER = (F.desc("count"), F.asc("Coupon_id"))
+def coupon_order() -> tuple[Column, Column]:
+    """Rank order of coupon counts: count descending, then Coupon_id as text."""
+    return F.desc("count"), F.asc("Coupon_id")
 
 
 def ranked_coupons(counts: DataFrame) -> DataFrame:
     """Every coupon count with its 1-based rank by count, then Coupon_id as text."""
-    return top_k(counts, COUPON_ORDER, None).select("Coupon_id", "count", "rank")
+    return top_k(counts, coupon_order(), None).select("Coupon_id", "count", "rank")
 
 
 def top_coupons(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most redeemed coupons, ties broken by Coupon_id."""
-    return top_k(counts, COUPON_ORDER, k)
+    return top_k(counts, coupon_order(), k)
 
 
 def merchant_class_counts(log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redeemkit import schemas
 from redeemkit.operators import features, model
 from redeemkit.operators.usage import preview
+from redeemkit.plans import _sql as _q
 from redeemkit.plans._common import offline_log, scoring_log
 from redeemkit.sources.csv_io import profile_tables
 from redeemkit.sources.tables import load_table
@@ -134,3 +135,70 @@ def profile_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         offline_records=load_table(spark, tables_dir, "offline_records"),
         offline_test=load_table(spark, tables_dir, "offline_test"),
     )
+
+
+# Reference SQL (DuckDB) restating each job over the tables as views. ----------
+
+
+def _with(expr: str, name: str) -> str:
+    return f"SELECT {_q.OFFLINE}, {expr} AS {name} FROM offline_records"
+
+
+DISCOUNT_RATE_FEATURE_SQL = _with(_q.discount(), "discount_rate_num")
+DISCOUNT_RATE_FEATURE_CORRECTED_SQL = _with(_q.discount(mode="corrected"), "discount_rate_num")
+DISTANCE_FEATURE_SQL = _with(_q.distance(), "distance_num")
+REDEMPTION_LABEL_SQL = _with(_q.label(), "label")
+REDEMPTION_LABEL_CORRECTED_SQL = _with(_q.label(mode="corrected"), "label")
+MONTH_FEATURE_SQL = _with(_q.month(), "month")
+MONTH_FEATURE_CORRECTED_SQL = _with(_q.month(mode="corrected"), "month")
+WEEKDAY_FEATURE_SQL = _with(_q.weekday(), "weekday")
+WEEKDAY_FEATURE_CORRECTED_SQL = _with(_q.weekday(mode="corrected"), "weekday")
+WEEKEND_FLAG_SQL = _with(_q.weekend(), "is_weekend")
+WEEKEND_FLAG_CORRECTED_SQL = _with(_q.weekend(mode="corrected"), "is_weekend")
+YEAR_END_FLAG_SQL = _with(_q.year_end(), "is_end_of_year")
+YEAR_END_FLAG_CORRECTED_SQL = _with(_q.year_end(mode="corrected"), "is_end_of_year")
+COUPON_TYPE_FEATURE_SQL = _with(_q.coupon_type(), "coupon_type")
+COUPON_TYPE_FEATURE_CORRECTED_SQL = _with(_q.coupon_type(mode="corrected"), "coupon_type")
+
+TRAINING_FEATURES_SQL = f"SELECT {_q.OFFLINE},\n       {_q.feature_select(True)}\nFROM offline_records"
+TRAINING_FEATURES_CORRECTED_SQL = (
+    f"SELECT {_q.OFFLINE},\n       {_q.feature_select(True, 'corrected')}\nFROM offline_records"
+)
+SCORING_FEATURES_SQL = f"SELECT {_q.SCORING},\n       {_q.feature_select(False)}\nFROM offline_test"
+SCORING_FEATURES_CORRECTED_SQL = (
+    f"SELECT {_q.SCORING},\n       {_q.feature_select(False, 'corrected')}\nFROM offline_test"
+)
+
+_FILLED = _q.filled_inputs("t.")
+
+FILLED_FEATURES_SQL = f"""
+SELECT {", ".join("t." + c for c in _q.OFFLINE.split(", "))},
+       {_FILLED[0]} AS discount_rate_num, {_FILLED[1]} AS distance_num, t.label,
+       {_FILLED[2]} AS month, {_FILLED[3]} AS weekday, {_FILLED[4]} AS is_weekend,
+       {_FILLED[5]} AS is_end_of_year, t.coupon_type
+FROM ({TRAINING_FEATURES_SQL}) t
+"""
+
+ASSEMBLED_FEATURES_SQL = f"""
+SELECT {", ".join("t." + c for c in _q.OFFLINE.split(", "))},
+       list_value({", ".join(f"CAST({f} AS DOUBLE)" for f in _FILLED)}) AS features,
+       t.label
+FROM ({TRAINING_FEATURES_SQL}) t
+"""
+
+FEATURE_PREVIEW_SQL = f"""
+SELECT {", ".join(PREVIEW_COLUMNS)}
+FROM ({TRAINING_FEATURES_SQL}) t
+ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in PREVIEW_ORDER)}
+LIMIT 5
+"""
+
+PROFILE_INPUTS_SQL = """
+SELECT 'offline_records' AS table_name, (SELECT COUNT(*) FROM offline_records) AS row_count,
+       (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+        WHERE table_name = 'offline_records') AS columns
+UNION ALL
+SELECT 'offline_test', (SELECT COUNT(*) FROM offline_test),
+       (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+        WHERE table_name = 'offline_test')
+"""

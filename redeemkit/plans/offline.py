@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redeemkit import session
 from redeemkit.operators import rates, usage
+from redeemkit.plans import _sql as _q
 from redeemkit.plans._common import offline_log, report
+from redeemkit.plans.online import merchant_summary_sql
 from redeemkit.sources.csv_io import write_csv
 
 
@@ -47,3 +49,51 @@ def coupon_type_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distance_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distance, over rows with a coupon: rows, those redeemed within 15 days, and the share."""
     return rates.distance_label_rates(offline_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) restating each job over the tables as views. ----------
+
+
+OFFLINE_MERCHANT_SUMMARY_SQL = merchant_summary_sql("offline_records")
+
+DATED_REDEMPTIONS_SQL = f"""
+SELECT Coupon_id, CAST({_q.loose_int('substr(Date, 7, 2)')} AS INTEGER) AS day_of_month
+FROM offline_records
+WHERE Coupon_id IS NOT NULL AND Coupon_id <> 'null' AND {_q.date_present()} AND length(Date) = 8
+"""
+
+COUPON_TIME_DISTRIBUTION_REPORT_SQL = f"""
+WITH c AS (
+  SELECT Coupon_id, COUNT(*) AS n,
+         COUNT_IF(day_of_month <= 10) AS early,
+         COUNT_IF(day_of_month > 10 AND day_of_month <= 20) AS mid,
+         COUNT_IF(day_of_month > 20) AS late
+  FROM ({DATED_REDEMPTIONS_SQL}) d
+  GROUP BY Coupon_id
+)
+SELECT Coupon_id, {_q.half_up('early', 'n')} AS early_prob, {_q.half_up('mid', 'n')} AS mid_prob,
+       {_q.half_up('late', 'n')} AS late_prob
+FROM c
+"""
+
+PHASES_BY_COUPON_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Coupon_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       Coupon_id, early_prob, mid_prob, late_prob
+FROM ({COUPON_TIME_DISTRIBUTION_REPORT_SQL}) p
+ORDER BY Coupon_id ASC NULLS FIRST
+LIMIT 10
+"""
+
+
+def _rates_sql(key: str, key_name: str, count_name: str, where: str) -> str:
+    return f"""
+SELECT {key_name}, COUNT(*) AS {count_name}, CAST(SUM(label) AS BIGINT) AS redeemed,
+       CAST(SUM(label) AS DOUBLE) / COUNT(*) AS rate
+FROM (SELECT {key} AS {key_name}, {_q.label()} AS label FROM offline_records WHERE {where}) l
+GROUP BY {key_name}
+"""
+
+
+COUPON_LABEL_RATES_SQL = _rates_sql("Coupon_id", "Coupon_id", "received", _q.coupon_present())
+COUPON_TYPE_LABEL_RATES_SQL = _rates_sql(_q.coupon_type(), "coupon_type", "rows", "TRUE")
+DISTANCE_LABEL_RATES_SQL = _rates_sql(_q.distance(), "distance_num", "rows", _q.coupon_present())

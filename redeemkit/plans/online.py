@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from redeemkit import session
 from redeemkit.operators import usage
+from redeemkit.plans import _sql as _q
 from redeemkit.plans._common import log, online_log, report
 from redeemkit.sources.csv_io import read_merchant_summary, write_count_lines, write_csv
 
@@ -67,7 +68,7 @@ def coupon_usage_report(spark: SparkSession, tables_dir: str, output_dir: str |
     total = ranked.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("redemptions")).first()["redemptions"]
     log.info("redemptions: %d", total)
     report("top coupons by redemptions", ranked.where(F.col("rank") <= 10).orderBy("rank"))
-    write_count_lines(ranked.orderBy(*usage.COUPON_ORDER), f"{out}/coupon_counts", "Coupon_id", "count")
+    write_count_lines(ranked.orderBy(*usage.coupon_order()), f"{out}/coupon_counts", "Coupon_id", "count")
     log.info("coupon counts written to %s/coupon_counts", out)
     return ranked
 
@@ -101,3 +102,82 @@ def merchant_summary_roundtrip(spark: SparkSession, tables_dir: str, output_dir:
     path = f"{out}/merchant_summary"
     write_csv(usage.merchant_summary(online_log(spark, tables_dir)), path, header=False)
     return read_merchant_summary(spark, path, header=False)
+
+
+# Reference SQL (DuckDB) restating each job over the tables as views. ----------
+
+
+_REDEEMED = f"{_q.coupon_present()} AND {_q.date_present()}"
+
+NORMALIZED_ONLINE_SQL = f"""
+SELECT User_id, Merchant_id, Action,
+       CASE WHEN {_q.coupon_present()} THEN Coupon_id END AS Coupon_id,
+       Discount_rate, Date_received,
+       CASE WHEN {_q.date_present()} THEN Date END AS Date
+FROM online_records
+"""
+
+ONLINE_REDEMPTIONS_SQL = f"SELECT {_q.ONLINE} FROM online_records WHERE {_REDEEMED}"
+
+REDEMPTION_TOTAL_SQL = f"SELECT COUNT(*) AS redemptions FROM online_records WHERE {_REDEEMED}"
+
+_COUPON_COUNTS = f"SELECT Coupon_id, COUNT(*) AS count FROM online_records WHERE {_REDEEMED} GROUP BY Coupon_id"
+
+COUPON_USAGE_REPORT_SQL = f"""
+SELECT Coupon_id, count,
+       CAST(row_number() OVER (ORDER BY count DESC, Coupon_id ASC) AS INTEGER) AS rank
+FROM ({_COUPON_COUNTS}) c
+"""
+
+TOP_COUPONS_SQL = f"""
+SELECT rank, Coupon_id, count FROM ({COUPON_USAGE_REPORT_SQL}) r WHERE rank <= 10 ORDER BY rank
+"""
+
+CONSUMPTION_CLASSES_SQL = f"SELECT {_q.ONLINE}, {_q.consumption_class()} AS class FROM online_records"
+
+MERCHANT_CLASS_COUNTS_SQL = f"""
+SELECT Merchant_id, class, COUNT(*) AS count
+FROM (SELECT Merchant_id, {_q.consumption_class()} AS class FROM online_records) c
+WHERE class <> 'other'
+GROUP BY Merchant_id, class
+"""
+
+
+def merchant_summary_sql(table: str) -> str:
+    """Negative, normal and positive rows per merchant of ``table``."""
+    return f"""
+SELECT Merchant_id,
+       COUNT_IF(class = 'negative') AS negative_count,
+       COUNT_IF(class = 'normal') AS normal_count,
+       COUNT_IF(class = 'positive') AS positive_count
+FROM (SELECT Merchant_id, {_q.consumption_class()} AS class FROM {table}) c
+WHERE class <> 'other'
+GROUP BY Merchant_id
+"""
+
+
+MERCHANT_CONSUMPTION_REPORT_SQL = merchant_summary_sql("online_records")
+MERCHANT_SUMMARY_ROUNDTRIP_SQL = MERCHANT_CONSUMPTION_REPORT_SQL
+
+MERCHANTS_BY_ID_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Merchant_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       Merchant_id, negative_count, normal_count, positive_count
+FROM ({MERCHANT_CONSUMPTION_REPORT_SQL}) s
+ORDER BY Merchant_id ASC NULLS FIRST
+LIMIT 10
+"""
+
+TOP_MERCHANTS_FROM_ONLINE_SQL = f"""
+WITH t AS (
+  SELECT Merchant_id, positive_count, negative_count + normal_count + positive_count AS total_count
+  FROM ({MERCHANT_CONSUMPTION_REPORT_SQL}) s
+), r AS (
+  SELECT Merchant_id, {_q.half_up('positive_count', 'total_count')} AS positive_ratio, positive_count, total_count
+  FROM t WHERE total_count > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY positive_ratio DESC, Merchant_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       Merchant_id, positive_ratio, positive_count, total_count
+FROM r
+ORDER BY positive_ratio DESC, Merchant_id ASC NULLS FIRST
+LIMIT 10
+"""

@@ -33,3 +33,7 @@ def sql_over_views(spark: SparkSession, tables_dir: str, sql: str = SOURCE_OVERV
         offline_records=offline_log(spark, tables_dir),
         consumption_summary=summary_text(spark, tables_dir),
     )
+
+
+#: The overview statement restated for DuckDB, where it runs as written.
+SQL_OVER_VIEWS_SQL = SOURCE_OVERVIEW_SQL
