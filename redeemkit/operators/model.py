@@ -135,7 +135,8 @@ def score(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
 
 def positive_probability(column: str = "probability") -> Column:
     """The positive-class probability of a probability vector, NULL when absent or too short."""
-    return F.get(vector_to_array(F.col(column)), 1)
+    vector = F.col(column)
+    return F.when(vector.isNotNull(), F.get(vector_to_array(vector), 1))
 
 
 def scored_arrays(scored: DataFrame) -> DataFrame:
