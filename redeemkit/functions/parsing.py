@@ -29,8 +29,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: White space ignored around numbers: the ASCII characters matched by ``\s``.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+#: Words Python-style float parsing accepts besides digits, in lower case.
+FLOAT_WORDS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
 def _strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def loose_int(c) -> Column:
@@ -55,15 +62,15 @@ def loose_double(c) -> Column:
     """Text read as a DOUBLE, surrounding white space ignored, else NULL.
 
     Accepts decimal and scientific notation and the words ``nan``, ``inf`` and
-    ``infinity`` in any case, optionally signed.
+    ``infinity`` in any case, optionally signed; Spark's own cast, which also
+    takes forms such as ``'1d'``, only runs on text that passed this check.
     """
     s = _strip_ws(_col(c))
     low = F.lower(s)
     return (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+        F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+        .when(low.isin(*FLOAT_WORDS[:3]), F.lit(float("nan")))
+        .when(low.isin(*FLOAT_WORDS[3:]), low.try_cast("double"))
     )
 
 

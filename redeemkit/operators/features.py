@@ -117,34 +117,83 @@ def coupon_type(discount="Discount_rate", mode: str = "reference") -> Column:
     )
 
 
-def feature_columns(labelled: bool = True, mode: str = "reference") -> dict[str, Column]:
-    """The added feature columns, in table order."""
+# Staged form: every text field is parsed once, in one projection, and every
+# feature is derived from the parsed columns in the next.  Nested parses inside
+# CASE branches would otherwise be evaluated again in each branch.
+
+_STAGE = ("_parts", "_plain", "_first", "_second", "_recv_int", "_used_int", "_recv_date", "_used_date")
+
+
+def _parsed_columns(received: str, used: str | None, discount: str) -> tuple[dict, dict]:
+    first = {
+        "_parts": F.split(F.col(discount), ":", -1),
+        "_plain": loose_double(F.col(discount)),
+        "_recv_int": loose_int(F.col(received)),
+        "_recv_date": valid_date(F.col(received)),
+    }
+    if used is not None:
+        first["_used_int"] = loose_int(F.col(used))
+        first["_used_date"] = valid_date(F.col(used))
+    second = {
+        "_first": loose_double(F.get(F.col("_parts"), 0)),
+        "_second": loose_double(F.get(F.col("_parts"), 1)),
+    }
+    return first, second
+
+
+def _staged_features(labelled: bool, mode: str, received: str, discount: str) -> dict[str, Column]:
+    raw, n_parts = F.col(discount), F.size(F.col("_parts"))
+    first, second, plain = F.col("_first"), F.col("_second"), F.col("_plain")
+    missing = raw.isNull() | raw.isin("null", "")
+    ratio = F.when(_positive(first) & second.isNotNull(), F.try_divide(second, first))
+    if mode == "reference":
+        colon = F.when(n_parts == 2, second).when(n_parts == 3, ratio)
+        number = plain
+        kind = F.when(n_parts == 2, 1).when(n_parts == 3, 2)
+        n = F.when(F.length(F.col(received)) == 8, F.col("_recv_int"))
+        month = F.floor(F.pmod(n, F.lit(10000)) / 100).cast("int")
+        weekday = (F.pmod(F.pmod(n, F.lit(100)), F.lit(7)) + 1).cast("int")
+        gap = F.try_subtract(F.col("_used_int"), F.col("_recv_int"))
+    else:
+        colon = F.when(n_parts.isin(2, 3), ratio)
+        number = F.when((plain >= 0) & (plain <= 1) & ~F.isnan(plain), F.lit(1.0) - plain)
+        kind = F.when(n_parts.isin(2, 3), 2)
+        month = F.month(F.col("_recv_date")).cast("int")
+        weekday = (F.weekday(F.col("_recv_date")) + 1).cast("int")
+        gap = F.datediff(F.col("_used_date"), F.col("_recv_date"))
     cols = {
-        "discount_rate_num": discount_rate_num(mode=mode),
+        "discount_rate_num": F.when(missing, F.lit(None).cast("double")).when(raw.contains(":"), colon).otherwise(number),
         "distance_num": distance_num(),
     }
     if labelled:
-        cols["label"] = redemption_label(mode=mode)
+        cols["label"] = F.when(gap.between(0, HORIZON_DAYS), 1).otherwise(0).cast("int")
     cols.update(
         {
-            "month": receipt_month(mode=mode),
-            "weekday": receipt_weekday(mode=mode),
-            "is_weekend": weekend_flag(mode=mode),
-            "is_end_of_year": year_end_flag(mode=mode),
-            "coupon_type": coupon_type(mode=mode),
+            "month": month,
+            "weekday": weekday,
+            "is_weekend": F.when(weekday.isin(6, 7), 1).otherwise(0).cast("int"),
+            "is_end_of_year": F.when(month.isin(11, 12), 1).otherwise(0).cast("int"),
+            "coupon_type": F.when(raw.isNull() | (raw == "null"), 0)
+            .when(raw.contains(":"), kind)
+            .otherwise(1)
+            .cast("int"),
         }
     )
     return cols
 
 
-def with_feature(df: DataFrame, name: str, mode: str = "reference") -> DataFrame:
-    """``df`` with one feature column added."""
-    return df.withColumn(name, feature_columns(True, mode)[name])
-
-
 def build_features(df: DataFrame, labelled: bool = True, mode: str = "reference") -> DataFrame:
     """Every input row and column with all features (and the label when ``labelled``) added."""
-    return df.withColumns(feature_columns(labelled, mode))
+    _mode(mode)
+    first, second = _parsed_columns("Date_received", "Date" if labelled else None, "Discount_rate")
+    staged = df.withColumns(first).withColumns(second)
+    out = staged.withColumns(_staged_features(labelled, mode, "Date_received", "Discount_rate"))
+    return out.drop(*_STAGE)
+
+
+def with_feature(df: DataFrame, name: str, mode: str = "reference") -> DataFrame:
+    """``df`` with one feature column added; the other features are pruned away by the optimizer."""
+    return build_features(df, name == "label" or "Date" in df.columns, mode).select(*df.columns, name)
 
 
 def fill_features(df: DataFrame, columns=MODEL_INPUTS) -> DataFrame:
