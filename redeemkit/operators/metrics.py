@@ -59,10 +59,21 @@ def accuracy_report(scored: DataFrame, label: str = "label", prediction: str = "
 
 
 def validation_metrics(scored: DataFrame, iterations: int, label: str = "label") -> DataFrame:
-    """One row: validation rows, exact AUC, accuracy and the model's iteration count."""
-    acc = accuracy_report(scored, label).first()
-    positives, negatives = class_counts(scored, label)
-    auc = area_under_roc(scored, label) if positives and negatives else None
+    """One row: validation rows, exact AUC, accuracy and the model's iteration count.
+
+    Row, class and correct counts come from one aggregation; the AUC from one
+    distributed evaluation.
+    """
+    lab = F.col(label)
+    agg = scored.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("prediction").cast("double") == lab.cast("double")).alias("correct"),
+        F.count_if(lab == 1).alias("p"),
+        F.count_if(lab == 0).alias("n"),
+    ).first()
+    rows = int(agg["rows"])
+    accuracy = agg["correct"] / rows if rows else None
+    auc = area_under_roc(scored, label) if agg["p"] and agg["n"] else None
     schema = StructType(
         [
             StructField("validation_rows", LongType(), False),
@@ -71,4 +82,4 @@ def validation_metrics(scored: DataFrame, iterations: int, label: str = "label")
             StructField("iterations", IntegerType(), False),
         ]
     )
-    return scored.sparkSession.createDataFrame([(int(acc["rows"]), auc, acc["accuracy"], int(iterations))], schema)
+    return scored.sparkSession.createDataFrame([(rows, auc, accuracy, int(iterations))], schema)

@@ -45,7 +45,7 @@ def with_split(df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SPLI
     The draw depends on the seed and on the row's partition and position, not
     on its values, so repeated rows may land on different sides.  It is stable
     when the input is recomputed from the same files; jobs that reuse the split
-    checkpoint it.
+    write it out once.
     """
     return df.withColumn(column, F.when(F.rand(seed) < fraction, "train").otherwise("validation"))
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redeemkit.session import checkpoint_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based ``rank`` as the first column.
@@ -31,6 +33,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
     position inside its partition plus the sizes of all earlier partitions.
     Only the per-partition sizes, one row per partition, are broadcast.
     """
+    checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.select(
         "*",

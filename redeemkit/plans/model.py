@@ -35,7 +35,7 @@ def training_rows(split: DataFrame, mode: str = "reference") -> DataFrame:
 
 @dataclass
 class FittedSplit:
-    """A fitted model with the checkpointed split it was fitted on."""
+    """A fitted model with the written split it was fitted on."""
 
     model: LogisticRegressionModel
     train: DataFrame
@@ -47,8 +47,8 @@ class FittedSplit:
 
 
 def fit_on_split(spark: SparkSession, tables_dir: str, mode: str = "reference") -> FittedSplit:
-    """Fits the model on the 'train' side; both sides read one checkpoint, so they stay disjoint."""
-    rows = training_rows(split_log(spark, tables_dir), mode).checkpoint(eager=True)
+    """Fits the model on the 'train' side; both sides read one written table, so they stay disjoint."""
+    rows = session.materialize(training_rows(split_log(spark, tables_dir), mode), f"training_rows_{mode}")
     train, validation = model.split_sides(rows)
     return FittedSplit(model.fit_redemption_model(train), train, validation)
 

@@ -30,7 +30,7 @@ def phases_by_coupon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coupon_time_distribution_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The month-phase job: per-coupon early, mid and late shares, saved in Coupon_id order and reported."""
     out = output_dir or session.output_dir(spark, "coupon_time_distribution")
-    phases = usage.coupon_month_phases(offline_log(spark, tables_dir)).checkpoint(eager=True)
+    phases = session.materialize(usage.coupon_month_phases(offline_log(spark, tables_dir)), "month_phases")
     report("month phases by coupon", usage.phases_by_coupon(phases, 10))
     write_csv(phases.orderBy("Coupon_id"), f"{out}/coupon_time_distribution", header=False)
     return phases

@@ -74,8 +74,8 @@ def coupon_usage_report(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def publish_merchant_summary(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
-    """Checkpoints the summary, writes it as headerless CSV and names it as a session view."""
-    fixed = summary.checkpoint(eager=True)
+    """Fixes the summary as a written table, exports it as headerless CSV and names it as a session view."""
+    fixed = session.materialize(summary, "merchant_summary")
     write_csv(fixed, path, header=False)
     fixed.createOrReplaceTempView(SUMMARY_VIEW)
     return fixed
@@ -84,7 +84,7 @@ def publish_merchant_summary(spark: SparkSession, summary: DataFrame, path: str)
 def merchant_consumption_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The merchant job: per-merchant class counts, saved, published as a view and reported.
 
-    One aggregation over the log; the small summary is checkpointed and then
+    One aggregation over the log; the small summary is written once and then
     written to ``<output_dir>/merchant_summary``, registered as
     ``online_consumption_table`` and its first ten merchants by ID logged.
     """

@@ -35,7 +35,7 @@ def top_merchant_ratio_report(spark: SparkSession, tables_dir: str, output_dir:
     """The merchant ratio job: the ten summary rows with the highest positive share, saved and reported."""
     out = output_dir or session.output_dir(spark, "merchant_ratio")
     ratios = usage.merchant_positive_ratio(usage.summary_counts(summary_text(spark, tables_dir)))
-    top = usage.top_merchants(ratios, 10, summary_tie_breakers()).checkpoint(eager=True)
+    top = session.materialize(usage.top_merchants(ratios, 10, summary_tie_breakers()), "top_merchants")
     export = top.orderBy("rank").select(
         "Merchant_id", F.col("positive_ratio").cast("decimal(24,4)"), "positive_count", "total_count"
     )

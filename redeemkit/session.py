@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting naming the folder under which jobs write their exports.
 OUTPUT_DIR_CONF = "redeemkit.output.dir"
@@ -44,3 +44,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/exports"
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table under the checkpoint folder and read back.
+
+    Cuts the lineage like ``checkpoint()`` in a single columnar pass: later
+    reads, and tasks re-run after an executor is lost, see exactly these rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

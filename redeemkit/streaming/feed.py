@@ -60,11 +60,12 @@ def ingest_batch(batch: DataFrame, records_path: str, quarantine_path: str) -> N
         seen = _existing_keys(spark, path, days)
         if seen is not None:
             lines = lines.join(seen, ["file_name", "line_no"], "left_anti")
-    classified = feed_ops.classify_lines(lines).checkpoint(eager=True)
+    classified = feed_ops.classify_lines(lines).persist()
     records = feed_ops.records(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     rejects = feed_ops.rejects(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     records.write.mode("append").partitionBy(FEED_DAY).parquet(records_path)
     rejects.write.mode("append").partitionBy(FEED_DAY).parquet(quarantine_path)
+    classified.unpersist()
 
 
 def start_feed_ingest(

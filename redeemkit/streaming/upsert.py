@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from redeemkit.session import checkpoint_dir
+from redeemkit.session import materialize
 
 BUCKET = "key_bucket"
 
@@ -31,7 +31,6 @@ def _read_existing(spark, path: str) -> DataFrame | None:
 def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
     """Replaces or inserts ``updates``' rows by ``keys`` (NULL keys match NULL) in the table at ``path``."""
     spark = updates.sparkSession
-    checkpoint_dir(spark)
     tagged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     existing = _read_existing(spark, path)
     if existing is None:
@@ -45,8 +44,8 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64
         same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
         kept = old.join(new_keys, same, "left_anti")
         merged = kept.unionByName(tagged)
-    # Materialise before overwriting the partitions the merge was read from.
-    fixed = merged.checkpoint(eager=True)
+    # Written out first: the overwrite replaces the partitions the merge was read from.
+    fixed = materialize(merged, "upsert")
     fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
