@@ -18,15 +18,15 @@ def online_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_log(spark, tables_dir, "online_records")
 
 
-def offline_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offline log, its seven columns taken by name as text."""
-    df = load_table(spark, tables_dir, "offline_records")
+def offline_log(spark: SparkSession, tables_dir: str, balanced: bool = False) -> DataFrame:
+    """The offline log, its seven columns taken by name as text; ``balanced`` as in ``load_table``."""
+    df = load_table(spark, tables_dir, "offline_records", balanced)
     return df.select(*[F.col(c).cast("string").alias(c) for c in schemas.OFFLINE_COLUMNS])
 
 
-def scoring_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The test receipts, their six columns taken by name as text."""
-    df = load_table(spark, tables_dir, "offline_test")
+def scoring_log(spark: SparkSession, tables_dir: str, balanced: bool = False) -> DataFrame:
+    """The test receipts, their six columns taken by name as text; ``balanced`` as in ``load_table``."""
+    df = load_table(spark, tables_dir, "offline_test", balanced)
     return df.select(*[F.col(c).cast("string").alias(c) for c in schemas.SCORING_COLUMNS])
 
 

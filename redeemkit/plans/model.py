@@ -18,7 +18,7 @@ from redeemkit.sources.csv_io import profile_tables, write_single_csv
 
 def split_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offline log with each row's random side, drawn before any other column is added."""
-    return model.with_split(offline_log(spark, tables_dir))
+    return model.with_split(offline_log(spark, tables_dir, balanced=True))
 
 
 def training_rows(split: DataFrame, mode: str = "reference") -> DataFrame:
@@ -78,7 +78,7 @@ def model_validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
     """Filled, assembled test receipts."""
-    return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir), False, mode)))
+    return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir, balanced=True), False, mode)))
 
 
 def export_predictions(scored: DataFrame, out: str) -> DataFrame:

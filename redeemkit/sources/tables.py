@@ -19,9 +19,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stored table ``name`` as it is."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` re-balanced round-robin when it has fewer partitions than the session has cores.
+
+    A table stored as a single file or row group scans in one task, which would
+    leave every per-row step on one core.  Large tables scan in at least as
+    many splits as there are cores, and are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def load_table(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
+    """The stored table ``name``; with ``balanced``, re-balanced across the cores when its scan is narrow.
+
+    Balancing pays off before heavy per-row work (feature parsing, model
+    fitting); scans feeding a filter and an aggregation are left as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if balanced else df
 
 
 def bind_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,6 +57,6 @@ _LOG_COLUMNS = {
 }
 
 
-def load_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def load_log(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
     """A coupon log with its fixed text columns bound by position."""
-    return bind_text_columns(load_table(spark, tables_dir, name), _LOG_COLUMNS[name])
+    return bind_text_columns(load_table(spark, tables_dir, name, balanced), _LOG_COLUMNS[name])

@@ -32,9 +32,16 @@ FEED_DAY = "feed_day"
 REDELIVERY_WINDOW = "7 days"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed files landing in ``source_dir`` as a stream, oldest file first."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The feed files landing in ``source_dir`` as a stream, oldest file first.
+
+    ``files_per_batch`` bounds a micro-batch (one delivery at a time by
+    default); ``None`` takes every file that has landed.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def feed_day(file_name: Column) -> Column:
@@ -42,11 +49,17 @@ def feed_day(file_name: Column) -> Column:
 
 
 def _existing_keys(spark: SparkSession, path: str, days: list[str]) -> DataFrame | None:
+    """Keys already in the table, reading only the partitions of ``days`` (no full listing)."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    present = [f"{path}/{FEED_DAY}={d}" for d in days if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{FEED_DAY}={d}"))]
+    if not present:
+        return None
     try:
-        table = spark.read.parquet(path)
+        table = spark.read.option("basePath", path).parquet(*present)
     except AnalysisException:
         return None
-    return table.where(F.col(FEED_DAY).isin(days)).select("file_name", "line_no")
+    return table.select("file_name", "line_no")
 
 
 def ingest_batch(batch: DataFrame, records_path: str, quarantine_path: str) -> None:
@@ -75,9 +88,13 @@ def start_feed_ingest(
     quarantine_path: str,
     checkpoint_path: str,
     available_now: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Starts the ingest of ``source_dir`` into the records and quarantine tables."""
+    """Starts the ingest of ``source_dir`` into the records and quarantine tables.
+
+    Files are taken oldest first; a micro-batch holds at most
+    ``files_per_batch`` of them, or all that have landed when ``None``.
+    """
     writer = (
         feed_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(lambda df, _: ingest_batch(df, records_path, quarantine_path))
@@ -99,10 +116,12 @@ def unique_records(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFr
     return feed_ops.records(lines).dropDuplicatesWithinWatermark(["file_name", "line_no"])
 
 
-def _start_upsert(aggregated: DataFrame, table_path: str, keys: list[str], checkpoint_path: str, available_now: bool) -> StreamingQuery:
+def _start_upsert(
+    aggregated: DataFrame, table_path: str, keys: list[str], checkpoint_path: str, available_now: bool, buckets: int
+) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _: upsert(df, table_path, keys))
+        .foreachBatch(lambda df, _: upsert(df, table_path, keys, buckets))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -111,21 +130,33 @@ def _start_upsert(aggregated: DataFrame, table_path: str, keys: list[str], check
 
 
 def start_coupon_usage_counts(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str, available_now: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keeps per-coupon redemption counts of the streaming feed in a keyed table."""
-    counts = usage.redemptions(unique_records(feed_stream(spark, source_dir))).groupBy("Coupon_id").agg(
+    counts = usage.redemptions(unique_records(feed_stream(spark, source_dir, files_per_batch))).groupBy("Coupon_id").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now)
+    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now, buckets)
 
 
 def start_merchant_summary(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str, available_now: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keeps the merchant consumption summary of the streaming feed in a table keyed by Merchant_id."""
-    summary = usage.merchant_summary(unique_records(feed_stream(spark, source_dir)))
-    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now)
+    summary = usage.merchant_summary(unique_records(feed_stream(spark, source_dir, files_per_batch)))
+    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now, buckets)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
