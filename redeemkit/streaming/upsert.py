@@ -29,24 +29,30 @@ def _read_existing(spark, path: str) -> DataFrame | None:
 
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
-    """Replaces or inserts ``updates``' rows by ``keys`` (NULL keys match NULL) in the table at ``path``."""
+    """Replaces or inserts ``updates``' rows by ``keys`` (NULL keys match NULL) in the table at ``path``.
+
+    ``updates`` is evaluated once: a streaming batch would otherwise re-run its
+    stateful plan for every use.
+    """
     spark = updates.sparkSession
-    tagged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    existing = _read_existing(spark, path)
-    if existing is None:
-        merged = tagged
-    else:
+    tagged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        existing = _read_existing(spark, path)
         touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        old = existing.where(F.col(BUCKET).isin(touched))
-        new_keys = tagged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
-        kept = old.join(new_keys, same, "left_anti")
-        merged = kept.unionByName(tagged)
-    # Written out first: the overwrite replaces the partitions the merge was read from.
-    fixed = materialize(merged, "upsert")
-    fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+        if existing is None:
+            merged = tagged
+        else:
+            old = existing.where(F.col(BUCKET).isin(touched))
+            new_keys = tagged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
+            merged = old.join(new_keys, same, "left_anti").unionByName(tagged)
+        # Written out first: the overwrite replaces the partitions the merge was read from.
+        fixed = materialize(merged, "upsert")
+        fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    finally:
+        tagged.unpersist()
 
 
 def read_upserted(spark, path: str) -> DataFrame:
