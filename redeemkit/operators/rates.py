@@ -31,3 +31,12 @@ def coupon_type_label_rates(offline: DataFrame) -> DataFrame:
 def distance_label_rates(offline: DataFrame) -> DataFrame:
     """Per distance among rows with a coupon (NaN one group): rows, redeemed and share."""
     return label_rates(offline.where(has_coupon()), distance_num(), "distance_num")
+
+
+def user_label_rates(offline: DataFrame) -> DataFrame:
+    """Per user: coupon receipts, those redeemed within 15 days (model label) and the share.
+
+    A single bulk user may hold a large share of the receipts; the
+    aggregation's map-side partial counts keep that user off one reducer.
+    """
+    return label_rates(offline.where(has_coupon()), F.col("User_id"), "User_id", "received")

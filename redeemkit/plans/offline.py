@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemkit import session
-from redeemkit.operators import rates, usage
+from redeemkit.operators import funnel, rates, usage
 from redeemkit.plans import _sql as _q
 from redeemkit.plans._common import offline_log, report
 from redeemkit.plans.online import merchant_summary_sql
@@ -46,6 +46,21 @@ def coupon_type_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.coupon_type_label_rates(offline_log(spark, tables_dir))
 
 
+def user_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: coupon receipts, those redeemed within 15 days, and the share."""
+    return rates.user_label_rates(offline_log(spark, tables_dir))
+
+
+def merchant_redemption_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop: receipts, uses within 15 calendar days and their share, coupon-free purchases, mean distance."""
+    return funnel.merchant_redemption_funnel(offline_log(spark, tables_dir))
+
+
+def redemption_lag_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offline redemptions per calendar-day lag between receipt and use."""
+    return funnel.redemption_lag_days(offline_log(spark, tables_dir))
+
+
 def distance_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distance, over rows with a coupon: rows, those redeemed within 15 days, and the share."""
     return rates.distance_label_rates(offline_log(spark, tables_dir))
@@ -97,3 +112,30 @@ GROUP BY {key_name}
 COUPON_LABEL_RATES_SQL = _rates_sql("Coupon_id", "Coupon_id", "received", _q.coupon_present())
 COUPON_TYPE_LABEL_RATES_SQL = _rates_sql(_q.coupon_type(), "coupon_type", "rows", "TRUE")
 DISTANCE_LABEL_RATES_SQL = _rates_sql(_q.distance(), "distance_num", "rows", _q.coupon_present())
+
+USER_LABEL_RATES_SQL = _rates_sql("User_id", "User_id", "received", _q.coupon_present())
+
+_KNOWN_DISTANCE = _q.loose_double("Distance")
+_LAG = f"date_diff('day', {_q.valid_date('Date_received')}, {_q.valid_date('Date')})"
+
+MERCHANT_REDEMPTION_FUNNEL_SQL = f"""
+SELECT Merchant_id, receipts, used_in_horizon,
+       CASE WHEN receipts > 0 THEN CAST(used_in_horizon AS DOUBLE) / receipts END AS use_rate,
+       coupon_free_purchases, mean_distance
+FROM (
+  SELECT Merchant_id,
+         COUNT_IF({_q.coupon_present()}) AS receipts,
+         COUNT_IF({_q.coupon_present()} AND {_LAG} BETWEEN 0 AND 15) AS used_in_horizon,
+         COUNT_IF(NOT {_q.coupon_present()} AND {_q.date_present()}) AS coupon_free_purchases,
+         AVG(CASE WHEN {_q.coupon_present()} AND {_KNOWN_DISTANCE} IS NOT NULL AND NOT isnan({_KNOWN_DISTANCE})
+                       AND NOT isinf({_KNOWN_DISTANCE}) THEN {_KNOWN_DISTANCE} END) AS mean_distance
+  FROM offline_records GROUP BY Merchant_id
+) f
+"""
+
+REDEMPTION_LAG_DAYS_SQL = f"""
+SELECT lag_days, COUNT(*) AS redemptions
+FROM (SELECT {_LAG} AS lag_days FROM offline_records WHERE {_q.coupon_present()}) l
+WHERE lag_days IS NOT NULL
+GROUP BY lag_days
+"""
