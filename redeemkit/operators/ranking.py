@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemkit.session import checkpoint_dir
+from redeemkit.session import materialize
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank: str = "rank") -> DataFrame:
@@ -28,24 +28,21 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
     """Every row of ``df`` with its 1-based position in ``order`` added as ``rank``.
 
     A window without a partition would pull all rows into one task.  Instead
-    the rows are range-partitioned and sorted, checkpointed so partitions and
-    their order are fixed even if executors are lost, and each row's rank is its
-    position inside its partition plus the sizes of all earlier partitions.
-    Only the per-partition sizes, one row per partition, are broadcast.
+    the rows are range-partitioned and sorted, and each task records its
+    partition index and every row's position in it; these are written out once
+    with the rows, so later reads and re-run tasks see the same values.  A row's
+    rank is its position plus the sizes of all earlier partitions.  Only the
+    per-partition sizes, one row per partition, are broadcast.
     """
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    tagged = materialize(
+        df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), position.alias("_pos")), "ranked"
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )
-    position = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     ranked = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        rank, (F.col("_offset") + position + 1).cast("int")
+        rank, (F.col("_offset") + F.col("_pos") + 1).cast("int")
     )
     return ranked.select(*df.columns, rank)

@@ -4,13 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redeemkit import session
 from redeemkit.operators import feed
 from redeemkit.sources.tables import load_table
 
 
-def online_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record lines of the feed as online log rows, each file line once."""
-    return feed.ingest(load_table(spark, tables_dir, "online_feed"))[0]
+def ingest_to_tables(feed_df: DataFrame, records_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Appends a feed's records to the online log table and its rejects to the quarantine table.
+
+    The lines are de-duplicated, classed and split once into a written table;
+    both appends and the returned records and rejects read it.
+    """
+    classified = session.materialize(feed.classify_lines(feed.first_deliveries(feed_df)), "feed_lines")
+    records, rejects = feed.records(classified), feed.rejects(classified)
+    records.write.mode("append").parquet(records_path)
+    rejects.write.mode("append").parquet(quarantine_path)
+    return records, rejects
+
+
+def online_feed_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The feed ingest job: records appended to ``<output_dir>/online_log``, rejects to ``<output_dir>/quarantine``.
+
+    Returns the records: each file line once, from its first delivery.
+    """
+    out = output_dir or session.output_dir(spark, "online_feed_ingest")
+    feed_df = load_table(spark, tables_dir, "online_feed")
+    return ingest_to_tables(feed_df, f"{out}/online_log", f"{out}/quarantine")[0]
 
 
 def online_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,14 +42,6 @@ def online_feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.file_audit(load_table(spark, tables_dir, "online_feed"))
 
 
-def ingest_to_tables(spark: SparkSession, tables_dir: str, records_path: str, quarantine_path: str) -> DataFrame:
-    """Appends the feed's records and rejects to the online log and quarantine tables."""
-    records, rejects = feed.ingest(load_table(spark, tables_dir, "online_feed"))
-    records.write.mode("append").parquet(records_path)
-    rejects.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(records_path)
-
-
 # Reference SQL (DuckDB) restating each job over the tables as views. ----------
 #
 # DuckDB's regular expressions have no lookahead, so the reference splits a

@@ -59,7 +59,7 @@ def top_merchants_from_online(spark: SparkSession, tables_dir: str) -> DataFrame
 def coupon_usage_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The coupon-usage job: rank every redeemed coupon, save the ranked counts, report total and top ten.
 
-    The log is scanned once; the ranked counts are checkpointed, so the total,
+    The log is scanned once; the ranked counts are written once, so the total,
     the top ten and the ``Coupon_id,count`` lines all read the small result.
     The lines go to ``<output_dir>/coupon_counts``, which must not exist yet.
     """
