@@ -59,7 +59,7 @@ def accuracy_report(scored: DataFrame, label: str = "label", prediction: str = "
 
 
 def validation_metrics(scored: DataFrame, iterations: int, label: str = "label") -> DataFrame:
-    """One row: validation rows, exact AUC, accuracy and the model's iteration count.
+    """One row: validation rows, exact AUC of the probability, accuracy and the model's iteration count.
 
     Row, class and correct counts come from one aggregation; the AUC from one
     distributed evaluation.
@@ -73,7 +73,7 @@ def validation_metrics(scored: DataFrame, iterations: int, label: str = "label")
     ).first()
     rows = int(agg["rows"])
     accuracy = agg["correct"] / rows if rows else None
-    auc = area_under_roc(scored, label) if agg["p"] and agg["n"] else None
+    auc = area_under_roc(scored, label, raw="probability") if agg["p"] and agg["n"] else None
     schema = StructType(
         [
             StructField("validation_rows", LongType(), False),
