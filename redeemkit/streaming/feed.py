@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from redeemkit.operators import feed as feed_ops
 from redeemkit.operators import usage
 from redeemkit.schemas import FEED_SCHEMA
+from redeemkit.session import materialize
 from redeemkit.streaming.upsert import read_upserted, upsert
 
 #: Partition column of the ingested tables: the day in the file name.
@@ -73,12 +74,11 @@ def ingest_batch(batch: DataFrame, records_path: str, quarantine_path: str) -> N
         seen = _existing_keys(spark, path, days)
         if seen is not None:
             lines = lines.join(seen, ["file_name", "line_no"], "left_anti")
-    classified = feed_ops.classify_lines(lines).persist()
+    classified = materialize(feed_ops.classify_lines(lines), "feed_batch_lines")
     records = feed_ops.records(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     rejects = feed_ops.rejects(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     records.write.mode("append").partitionBy(FEED_DAY).parquet(records_path)
     rejects.write.mode("append").partitionBy(FEED_DAY).parquet(quarantine_path)
-    classified.unpersist()
 
 
 def start_feed_ingest(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from redeemkit.functions import half_up_ratio
 from redeemkit.operators import model, usage
 
+# Rows below are made up for each test; malformed values are malformed on purpose.
 OFFLINE = "User_id string, Merchant_id string, Coupon_id string, Discount_rate string, Distance string, Date_received string, Date string"
 SUMMARY = "Merchant_id string, negative_count bigint, normal_count bigint, positive_count bigint"
 

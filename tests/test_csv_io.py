@@ -20,6 +20,7 @@ def folder():
     return tempfile.mkdtemp(prefix="redeemkit-csv-")
 
 
+# Made-up summary rows for these tests.
 SUMMARY_ROWS = [("10", 1, 2, 3), (None, 0, 4, 0), ("2", 5, 0, 7), ("a,b", 1, 1, 1)]
 
 

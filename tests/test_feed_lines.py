@@ -38,6 +38,7 @@ def test_split_matches_brute_force(spark, lines):
     assert got == [brute_split(line) for line in lines]
 
 
+# Made-up feed lines for these tests; broken lines are broken on purpose.
 FEED = "file_name string, line_no bigint, ingested_at timestamp, line string"
 
 

@@ -6,6 +6,7 @@ from redeemkit.operators import funnel, rates
 
 OFFLINE = "User_id string, Merchant_id string, Coupon_id string, Discount_rate string, Distance string, Date_received string, Date string"
 
+# Made-up offline rows for these tests; odd values are odd on purpose.
 ROWS = [
     ("u1", "s1", "c1", "0.9", "2", "20210131", "20210201"),   # used after 1 calendar day
     ("u1", "s1", "c1", "0.9", "NaN", "20210101", "20210120"),  # used after 19 days, NaN distance

@@ -41,6 +41,7 @@ def _delivery(name, at, lines):
     )
 
 
+# Made-up feed files for these tests; malformed lines are malformed on purpose.
 FILE_A = [HEADER, "1,10,1,c1,0.9,20210101,20210102", "2,10,0,c2,0.9,20210101,null", "x,y", ""]
 FILE_B = [HEADER, "3,11,1,c1,0.9,20210101,20210105", '4,,0,"null",,,20210103', "5,11,1,c3,1,2,3,4"]
 T1, T2, T3 = (dt.datetime(2021, 1, 2, h, tzinfo=dt.timezone.utc) for h in (1, 12, 20))

@@ -21,6 +21,7 @@ def _pairs(spark, rows, expr):
     return [r[0] for r in df.select(expr).collect()]
 
 
+# Made-up values for this test; the malformed ones are malformed on purpose.
 ROW_CLASSES = [
     # Coupon_id, Date, class, kept as a redemption, kept by the month phases
     ("c1", "20160105", "positive", 1, 1),
