@@ -196,6 +196,46 @@ def with_feature(df: DataFrame, name: str, mode: str = "reference") -> DataFrame
     return build_features(df, name == "label" or "Date" in df.columns, mode).select(*df.columns, name)
 
 
+def with_discount(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with ``discount_rate_num``."""
+    return with_feature(df, "discount_rate_num", mode)
+
+
+def with_distance(df: DataFrame) -> DataFrame:
+    """``df`` with ``distance_num``."""
+    return with_feature(df, "distance_num")
+
+
+def with_label(df: DataFrame, mode: str = "reference", horizon: int = HORIZON_DAYS) -> DataFrame:
+    """``df`` with ``label``: used 0 to ``horizon`` days (reference: integer date steps) after receipt."""
+    return df.withColumn("label", redemption_label(mode=mode, horizon=horizon))
+
+
+def with_month(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with the receipt ``month``."""
+    return with_feature(df, "month", mode)
+
+
+def with_weekday(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with the receipt ``weekday``."""
+    return with_feature(df, "weekday", mode)
+
+
+def with_weekend_flag(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with ``is_weekend``."""
+    return with_feature(df, "is_weekend", mode)
+
+
+def with_year_end_flag(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with ``is_end_of_year``."""
+    return with_feature(df, "is_end_of_year", mode)
+
+
+def with_coupon_type(df: DataFrame, mode: str = "reference") -> DataFrame:
+    """``df`` with ``coupon_type``."""
+    return with_feature(df, "coupon_type", mode)
+
+
 def fill_features(df: DataFrame, columns=MODEL_INPUTS) -> DataFrame:
     """The model inputs with NULL and NaN replaced by 0; other columns unchanged."""
     return df.fillna(0, subset=list(columns))

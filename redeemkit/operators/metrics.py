@@ -83,3 +83,13 @@ def validation_metrics(scored: DataFrame, iterations: int, label: str = "label")
         ]
     )
     return scored.sparkSession.createDataFrame([(rows, auc, accuracy, int(iterations))], schema)
+
+
+def validation_auc(scored: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+    """One row: positives, negatives and the exact ROC AUC of ``score``."""
+    return auc_report(scored, label, score, bins=0)
+
+
+def validation_accuracy(scored: DataFrame, label: str = "label") -> DataFrame:
+    """One row: rows, correct predictions and accuracy."""
+    return accuracy_report(scored, label)

@@ -50,6 +50,28 @@ def with_split(df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SPLI
     return df.withColumn(column, F.when(F.rand(seed) < fraction, "train").otherwise("validation"))
 
 
+def keyed_split(df: DataFrame, key: str, fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED, column: str = "split") -> DataFrame:
+    """Each row's side drawn from its non-negative integer ``key`` instead of its position.
+
+    Two steps of the Lehmer generator (multiplier 48271, modulus 2^31 - 1)
+    seeded by ``seed`` give a number 0 to 99 per key; below ``fraction`` * 100
+    is 'train'.  The same key lands on the same side for any data layout.
+    """
+    modulus, mult = 2147483647, 48271
+    k = F.col(key).cast("bigint")
+    draw = F.pmod(F.pmod(k * mult + seed, F.lit(modulus)) * mult, F.lit(modulus)) % 100
+    return df.withColumn(column, F.when(draw < int(round(fraction * 100)), "train").otherwise("validation"))
+
+
+def split_train_validation(
+    df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The 'train' and 'validation' sides: at random, or by ``key`` when given (layout-independent)."""
+    labelled = keyed_split(df, key, fraction, seed) if key else with_split(df, fraction, seed)
+    train, validation = split_sides(labelled)
+    return train.drop("split"), validation.drop("split")
+
+
 def split_sides(df: DataFrame, column: str = "split") -> tuple[DataFrame, DataFrame]:
     """The 'train' and 'validation' rows of a split table."""
     return df.where(F.col(column) == "train"), df.where(F.col(column) == "validation")

@@ -179,3 +179,40 @@ def test_fill_replaces_nan(spark):
     df = spark.createDataFrame([(float("nan"), None, 1, 2, 3, 4, None)], "discount_rate_num double, distance_num double, month int, weekday int, is_weekend int, is_end_of_year int, coupon_type int")
     r = feat.fill_features(df).first()
     assert r["discount_rate_num"] == 0.0 and r["distance_num"] == 0.0 and r["coupon_type"] is None
+
+
+OFFLINE_SCHEMA = "User_id string, Merchant_id string, Coupon_id string, Discount_rate string, Distance string, Date_received string, Date string"
+
+
+@pytest.mark.parametrize("mode", ["reference", "corrected"])
+def test_build_features_agrees_with_each_feature(spark, mode):
+    rows = [("u", "m", "c", d[0], dist, dt[0], lab[1]) for d, (dist, _), dt, lab in zip(DISCOUNTS, DISTANCES * 2, DATES + DATES, LABELS * 2)]
+    df = spark.createDataFrame(rows, OFFLINE_SCHEMA)
+    built = feat.build_features(df, True, mode).collect()
+    single = df.select(
+        feat.discount_rate_num(mode=mode).alias("discount_rate_num"),
+        feat.distance_num().alias("distance_num"),
+        feat.redemption_label(mode=mode).alias("label"),
+        feat.receipt_month(mode=mode).alias("month"),
+        feat.receipt_weekday(mode=mode).alias("weekday"),
+        feat.weekend_flag(mode=mode).alias("is_weekend"),
+        feat.year_end_flag(mode=mode).alias("is_end_of_year"),
+        feat.coupon_type(mode=mode).alias("coupon_type"),
+    ).collect()
+    for b, s in zip(built, single):
+        for c in s.asDict():
+            x, y = b[c], s[c]
+            assert (x is None and y is None) or x == y or (isinstance(x, float) and math.isnan(x) and math.isnan(y)), (c, b, s)
+
+
+def test_keyed_split_is_layout_independent(spark):
+    from redeemkit.operators import model
+
+    df = spark.range(2000).withColumnRenamed("id", "row_id")
+    a = {r["row_id"]: r["split"] for r in model.keyed_split(df, "row_id").collect()}
+    b = {r["row_id"]: r["split"] for r in model.keyed_split(df.repartition(7), "row_id").collect()}
+    assert a == b
+    assert abs(sum(v == "train" for v in a.values()) / 2000 - 0.8) < 0.03
+    k = 1234
+    draw = ((k * 48271 + 42) % 2147483647 * 48271 % 2147483647) % 100
+    assert a[k] == ("train" if draw < 80 else "validation")
