@@ -22,7 +22,7 @@ def split_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_rows(split: DataFrame, mode: str = "reference") -> DataFrame:
-    """Filled, assembled training rows of a split log.
+    """Filled training rows of a split log, model inputs not yet assembled.
 
     Corrected mode trains only on real coupon receipts: a coupon is present
     and the receipt date is a real calendar date.
@@ -30,7 +30,7 @@ def training_rows(split: DataFrame, mode: str = "reference") -> DataFrame:
     rows = split
     if mode == "corrected":
         rows = rows.where(has_coupon() & valid_date(F.col("Date_received")).isNotNull())
-    return model.assemble_features(features.fill_features(features.build_features(rows, True, mode)))
+    return features.fill_features(features.build_features(rows, True, mode))
 
 
 @dataclass
@@ -48,8 +48,8 @@ class FittedSplit:
 
 def fit_on_split(spark: SparkSession, tables_dir: str, mode: str = "reference") -> FittedSplit:
     """Fits the model on the 'train' side; both sides read one written table, so they stay disjoint."""
-    rows = session.materialize(training_rows(split_log(spark, tables_dir), mode), f"training_rows_{mode}")
-    train, validation = model.split_sides(rows)
+    written = session.materialize(training_rows(split_log(spark, tables_dir), mode), f"training_rows_{mode}")
+    train, validation = model.split_sides(model.assemble_features(written))
     return FittedSplit(model.fit_redemption_model(train), train, validation)
 
 
