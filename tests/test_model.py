@@ -93,3 +93,28 @@ def test_submission_probability_is_never_null(spark):
     df = df.withColumn("probability", F.when(F.col("p").isNotNull(), array_to_vector("p")))
     got = {r["User_id"]: r["Probability"] for r in model.submission_table(df).collect()}
     assert got == {"u": 0.7, "v": 0.0, "w": 0.0}
+
+
+def test_corrected_model_validation_auc(spark, sf001):
+    fitted = model_jobs.fit_on_split(spark, sf001, "corrected")
+    assert fitted.train.count() >= 10_000
+    m = metrics.validation_metrics(model.score(fitted.model, fitted.validation), fitted.iterations).first()
+    assert m["auc"] >= 0.58
+
+
+def test_corrected_training_rows_hold_real_receipts(spark, sf001):
+    fitted = model_jobs.fit_on_split(spark, sf001, "corrected")
+    bad = fitted.train.where(F.col("Coupon_id").isNull() | F.col("Coupon_id").isin("null", "", "fixed") | (F.col("month") == 0))
+    assert bad.count() == 0
+
+
+def test_scored_validation_rows(spark, sf001):
+    scored = model_jobs.scored_validation(spark, sf001)
+    split = model_jobs.train_validation_split(spark, sf001)
+    assert scored.count() == split.where("split = 'validation'").count()
+    rows = scored.limit(500).collect()
+    for r in rows:
+        m = r["raw_prediction"][1]
+        assert r["raw_prediction"][0] == -m
+        assert r["probability"][1] == pytest.approx(1 / (1 + math.exp(-m)), abs=1e-12)
+        assert 0.0 <= r["probability"][1] <= 1.0 and r["prediction"] == (1.0 if r["probability"][1] > 0.5 else 0.0)
