@@ -1,6 +1,11 @@
-"""Every job that carries reference SQL matches it at sf0.01, as a multiset of rows."""
+"""Every job that carries reference SQL matches it, as a multiset of rows.
+
+It runs at sf0.01 and, when the data folder has one, over the ``odd`` copy of
+the tables, which holds NULLs, repeated rows and repeated keys.
+"""
 
 import importlib
+import os
 
 import pytest
 
@@ -19,11 +24,15 @@ def _cases():
                     yield pytest.param(mod, name, getattr(mod, attr), id=name)
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("mod,name,sql", list(_cases()))
-def test_matches_reference_sql(spark, sf001, con, mod, name, sql):
-    assert_same(getattr(mod, name)(spark, sf001), con, sql)
+def test_matches_reference_sql(spark, tables, mod, name, sql):
+    path, con = tables
+    assert_same(getattr(mod, name)(spark, path), con, sql)
