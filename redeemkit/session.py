@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,10 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+#: Tables written by ``materialize`` in this process; only these may be dropped.
+_WRITTEN: set[str] = set()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a Parquet table under the checkpoint folder and read back.
 
@@ -55,4 +60,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    _WRITTEN.add(path)
     return spark.read.parquet(path)
+
+
+def drop_written(df: DataFrame) -> None:
+    """Deletes the table behind a DataFrame returned by ``materialize`` in this process.
+
+    Anything else is left alone.  Call it only when no result still reads the table.
+    """
+    spark = df.sparkSession
+    read = [urlparse(f).path for f in df.inputFiles()]
+    for path in [p for p in _WRITTEN if any(f.startswith(urlparse(p).path.rstrip("/") + "/") for f in read)]:
+        jvm = spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        _WRITTEN.discard(path)

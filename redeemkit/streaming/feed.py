@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from redeemkit.operators import feed as feed_ops
 from redeemkit.operators import usage
 from redeemkit.schemas import FEED_SCHEMA
-from redeemkit.session import materialize
+from redeemkit.session import drop_written, materialize
 from redeemkit.streaming.upsert import read_upserted, upsert
 
 #: Partition column of the ingested tables: the day in the file name.
@@ -46,7 +46,9 @@ def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
 
 
 def feed_day(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, r"_([0-9]{8})_", 1)
+    """The yyyyMMdd day in a feed file name, or 'unknown' for a name without one."""
+    day = F.regexp_extract(file_name, r"_([0-9]{8})_", 1)
+    return F.when(day != "", day).otherwise(F.lit("unknown"))
 
 
 def _existing_keys(spark: SparkSession, path: str, days: list[str]) -> DataFrame | None:
@@ -79,6 +81,7 @@ def ingest_batch(batch: DataFrame, records_path: str, quarantine_path: str) -> N
     rejects = feed_ops.rejects(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     records.write.mode("append").partitionBy(FEED_DAY).parquet(records_path)
     rejects.write.mode("append").partitionBy(FEED_DAY).parquet(quarantine_path)
+    drop_written(classified)
 
 
 def start_feed_ingest(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from redeemkit.session import materialize
+from redeemkit.session import drop_written, materialize
 
 BUCKET = "key_bucket"
 
@@ -51,6 +51,7 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64
         # Written out first: the overwrite replaces the partitions the merge was read from.
         fixed = materialize(merged, "upsert")
         fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+        drop_written(fixed)
     finally:
         tagged.unpersist()
 
