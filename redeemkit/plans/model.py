@@ -46,9 +46,16 @@ class FittedSplit:
         return model.model_iterations(self.model)
 
 
-def fit_on_split(spark: SparkSession, tables_dir: str, mode: str = "reference") -> FittedSplit:
-    """Fits the model on the 'train' side; both sides read one written table, so they stay disjoint."""
-    written = session.materialize(training_rows(split_log(spark, tables_dir), mode), f"training_rows_{mode}")
+def fit_on_split(spark: SparkSession, tables_dir: str, mode: str = "reference", keep_log_columns: bool = False) -> FittedSplit:
+    """Fits the model on the 'train' side; both sides read one written table, so they stay disjoint.
+
+    Only the model inputs, label and side are written unless ``keep_log_columns``
+    asks for the log's own columns too, so the copy stays narrow.
+    """
+    rows = training_rows(split_log(spark, tables_dir), mode)
+    if not keep_log_columns:
+        rows = rows.select(*schemas.MODEL_INPUTS, "label", "split")
+    written = session.materialize(rows, f"training_rows_{mode}")
     train, validation = model.split_sides(model.assemble_features(written))
     return FittedSplit(model.fit_redemption_model(train), train, validation)
 
@@ -65,7 +72,7 @@ def fit_redemption_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation rows scored by the fitted model."""
-    fitted = fit_on_split(spark, tables_dir)
+    fitted = fit_on_split(spark, tables_dir, keep_log_columns=True)
     scored = model.scored_arrays(model.score(fitted.model, fitted.validation))
     return scored.select(*schemas.OFFLINE_COLUMNS, "label", "raw_prediction", "probability", "prediction")
 
@@ -107,6 +114,7 @@ def predict_redemptions(spark: SparkSession, tables_dir: str, mode: str = "refer
     scored = model.score(fitted.model, scoring_rows(spark, tables_dir, mode))
     predictions = export_predictions(scored, out)
     report("prediction summary", model.prediction_summary(predictions), 1)
+    session.drop_written(fitted.train)
     return predictions
 
 

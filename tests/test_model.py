@@ -12,7 +12,7 @@ from redeemkit.schemas import MODEL_INPUTS
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
-    return model_jobs.fit_on_split(spark, sf001)
+    return model_jobs.fit_on_split(spark, sf001, keep_log_columns=True)
 
 
 def test_split_is_disjoint_complete_and_near_80_percent(spark, sf001):
@@ -103,7 +103,7 @@ def test_corrected_model_validation_auc(spark, sf001):
 
 
 def test_corrected_training_rows_hold_real_receipts(spark, sf001):
-    fitted = model_jobs.fit_on_split(spark, sf001, "corrected")
+    fitted = model_jobs.fit_on_split(spark, sf001, "corrected", keep_log_columns=True)
     bad = fitted.train.where(F.col("Coupon_id").isNull() | F.col("Coupon_id").isin("null", "", "fixed") | (F.col("month") == 0))
     assert bad.count() == 0
 
