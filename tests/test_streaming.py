@@ -113,3 +113,22 @@ def test_upsert_replaces_by_key_including_null(spark):
     upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema), path, ["k"], buckets=4)
     got = sorted(map(tuple, read_upserted(spark, path).select("k", "v").collect()), key=str)
     assert got == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
+
+
+def test_feed_ingest_stopped_mid_stream_resumes_exactly(spark):
+    import time
+
+    expected_df, tables = _feed_df(spark)
+    want = sorted(map(tuple, feed_ops.ingest(expected_df)[0].collect()), key=str)
+    landing, out = Landing(), tempfile.mkdtemp(prefix="redeemkit-stop-")
+    records, quarantine, ckpt = (os.path.join(out, p) for p in ("records", "quarantine", "checkpoint"))
+    for t in tables:
+        landing.put(t)
+    q = feed_streams.start_feed_ingest(spark, landing.dir, records, quarantine, ckpt, files_per_batch=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
+        time.sleep(0.2)
+    q.stop()
+    feed_streams.start_feed_ingest(spark, landing.dir, records, quarantine, ckpt, available_now=True, files_per_batch=1).awaitTermination()
+    got = feed_streams.read_ingested(spark, records).select(*feed_ops.RECORD_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=str) == want
