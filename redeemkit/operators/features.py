@@ -10,9 +10,13 @@ Two modes:
   days and true ISO weekdays, and types both colon forms as spend-threshold
   coupons.
 
-Every feature is a native column expression, so ``build_features`` is one
-projection that Spark fuses into the scan's generated code; the receipt date
-is parsed once and shared by the date features.
+Every feature is a native column expression.  ``build_features`` parses each
+text field once per row in one projection (discount parts, numbers, receipt
+and use dates) and derives every feature from those parsed columns in the
+next, so nothing is parsed twice inside CASE branches; both projections run in
+the scan's generated code.  The single-feature column functions compute one
+feature straight from the text, for use in other expressions; a test keeps the
+two forms in agreement.
 """
 
 from __future__ import annotations
