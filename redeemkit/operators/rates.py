@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redeemkit.operators.features import coupon_type, distance_num, redemption_label
+from redeemkit.operators.features import coupon_type, distance_num, receipt_weekday, redemption_label
 from redeemkit.operators.usage import has_coupon
 
 
-def label_rates(rows: DataFrame, key: Column, key_name: str, count_name: str = "rows") -> DataFrame:
+def label_rates(rows: DataFrame, key: Column, key_name: str, count_name: str = "rows", mode: str = "reference") -> DataFrame:
     """Per ``key`` value (NULL one group): its rows, those labelled 1 and their unrounded share."""
-    label = redemption_label()
+    label = redemption_label(mode=mode)
     grouped = rows.select(key.alias(key_name), label.alias("label")).groupBy(key_name).agg(
         F.count(F.lit(1)).alias(count_name), F.sum("label").cast("bigint").alias("redeemed")
     )
@@ -40,3 +40,16 @@ def user_label_rates(offline: DataFrame) -> DataFrame:
     aggregation's map-side partial counts keep that user off one reducer.
     """
     return label_rates(offline.where(has_coupon()), F.col("User_id"), "User_id", "received")
+
+
+def discount_label_rates(offline: DataFrame) -> DataFrame:
+    """Per discount offer as stored (e.g. '150:20', '0.9'), over rows with a coupon: receipts, redeemed, share."""
+    return label_rates(offline.where(has_coupon()), F.col("Discount_rate"), "Discount_rate", "received")
+
+
+def weekday_label_rates(offline: DataFrame) -> DataFrame:
+    """Per ISO weekday of receipt (NULL for no real date), over rows with a coupon: receipts,
+    uses within 15 calendar days, and the share."""
+    return label_rates(
+        offline.where(has_coupon()), receipt_weekday(mode="corrected"), "weekday", "received", mode="corrected"
+    )

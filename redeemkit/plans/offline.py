@@ -51,6 +51,16 @@ def user_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.user_label_rates(offline_log(spark, tables_dir))
 
 
+def discount_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per discount offer: coupon receipts, those redeemed within 15 days, and the share."""
+    return rates.discount_label_rates(offline_log(spark, tables_dir))
+
+
+def weekday_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per true weekday of receipt: coupon receipts, uses within 15 calendar days, and the share."""
+    return rates.weekday_label_rates(offline_log(spark, tables_dir))
+
+
 def merchant_redemption_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop: receipts, uses within 15 calendar days and their share, coupon-free purchases, mean distance."""
     return funnel.merchant_redemption_funnel(offline_log(spark, tables_dir))
@@ -100,11 +110,11 @@ LIMIT 10
 """
 
 
-def _rates_sql(key: str, key_name: str, count_name: str, where: str) -> str:
+def _rates_sql(key: str, key_name: str, count_name: str, where: str, mode: str = "reference") -> str:
     return f"""
 SELECT {key_name}, COUNT(*) AS {count_name}, CAST(SUM(label) AS BIGINT) AS redeemed,
        CAST(SUM(label) AS DOUBLE) / COUNT(*) AS rate
-FROM (SELECT {key} AS {key_name}, {_q.label()} AS label FROM offline_records WHERE {where}) l
+FROM (SELECT {key} AS {key_name}, {_q.label(mode=mode)} AS label FROM offline_records WHERE {where}) l
 GROUP BY {key_name}
 """
 
@@ -114,6 +124,10 @@ COUPON_TYPE_LABEL_RATES_SQL = _rates_sql(_q.coupon_type(), "coupon_type", "rows"
 DISTANCE_LABEL_RATES_SQL = _rates_sql(_q.distance(), "distance_num", "rows", _q.coupon_present())
 
 USER_LABEL_RATES_SQL = _rates_sql("User_id", "User_id", "received", _q.coupon_present())
+DISCOUNT_LABEL_RATES_SQL = _rates_sql("Discount_rate", "Discount_rate", "received", _q.coupon_present())
+WEEKDAY_LABEL_RATES_SQL = _rates_sql(
+    _q.weekday(mode="corrected"), "weekday", "received", _q.coupon_present(), mode="corrected"
+)
 
 _KNOWN_DISTANCE = _q.loose_double("Distance")
 _LAG = f"date_diff('day', {_q.valid_date('Date_received')}, {_q.valid_date('Date')})"

@@ -35,3 +35,13 @@ def test_lags(spark):
 def test_user_rates_use_the_model_label(spark):
     got = {r["User_id"]: (r["received"], r["redeemed"]) for r in rates.user_label_rates(spark.createDataFrame(ROWS, OFFLINE)).collect()}
     assert got == {"u1": (2, 0), "u2": (1, 0), "u3": (2, 0)}
+
+
+def test_weekday_rates_use_calendar_days(spark):
+    got = {r["weekday"]: (r["received"], r["redeemed"]) for r in rates.weekday_label_rates(spark.createDataFrame(ROWS, OFFLINE)).collect()}
+    assert got == {7: (2, 1), 5: (2, 0), None: (1, 0)}
+
+
+def test_discount_rates_group_offers_as_stored(spark):
+    got = {r["Discount_rate"]: (r["received"], r["redeemed"]) for r in rates.discount_label_rates(spark.createDataFrame(ROWS, OFFLINE)).collect()}
+    assert got == {"0.9": (3, 0), "20:1": (2, 0)}
