@@ -41,22 +41,29 @@ def normalized_online(online: DataFrame) -> DataFrame:
     return normalize_missing(online, {"Coupon_id": COUPON_ABSENT, "Date": DATE_ABSENT})
 
 
-def has_coupon(coupon: str = "Coupon_id") -> Column:
-    return is_present(coupon, COUPON_ABSENT)
+def has_coupon(coupon: str = "Coupon_id", tokens: Sequence[str] = COUPON_ABSENT) -> Column:
+    """The row names a coupon: its Coupon_id is not NULL and not one of ``tokens``."""
+    return is_present(coupon, tokens)
 
 
-def has_use_date(date: str = "Date") -> Column:
-    return is_present(date, DATE_ABSENT)
+def has_use_date(date: str = "Date", tokens: Sequence[str] = DATE_ABSENT) -> Column:
+    """The row has a use date: its Date is not NULL and not one of ``tokens``."""
+    return is_present(date, tokens)
 
 
-def redemptions(log: DataFrame) -> DataFrame:
+def redemptions(log: DataFrame, coupon_tokens: Sequence[str] = COUPON_ABSENT, date_tokens: Sequence[str] = DATE_ABSENT) -> DataFrame:
     """Rows in which a real coupon was used: a coupon and a use date are present."""
-    return log.where(has_coupon() & has_use_date())
+    return log.where(has_coupon("Coupon_id", coupon_tokens) & has_use_date("Date", date_tokens))
 
 
-def consumption_class(coupon: str = "Coupon_id", date: str = "Date") -> Column:
+def consumption_class(
+    coupon: str = "Coupon_id",
+    date: str = "Date",
+    coupon_tokens: Sequence[str] = COUPON_ABSENT,
+    date_tokens: Sequence[str] = DATE_ABSENT,
+) -> Column:
     """'positive' (coupon used), 'negative' (coupon unused), 'normal' (purchase without coupon) or 'other'."""
-    c, d = has_coupon(coupon), has_use_date(date)
+    c, d = has_coupon(coupon, coupon_tokens), has_use_date(date, date_tokens)
     return (
         F.when(c & d, "positive").when(c, "negative").when(d, "normal").otherwise("other")
     )
@@ -171,15 +178,16 @@ def merchant_positive_ratio(summary: DataFrame) -> DataFrame:
 # Month phases ------------------------------------------------------------------
 
 
-def dated_redemptions(offline: DataFrame) -> DataFrame:
+def dated_redemptions(offline: DataFrame, coupon_tokens: Sequence[str] = PHASE_COUPON_ABSENT) -> DataFrame:
     """Offline rows with a coupon and an 8-character use date, as (Coupon_id, day_of_month).
 
-    '' and 'fixed' count as coupons here.  The day is characters 7 and 8 of the
-    date read as an integer, NULL when not a number, without a calendar check.
+    By default '' and 'fixed' count as coupons here.  The day is characters 7
+    and 8 of the date read as an integer, NULL when not a number, without a
+    calendar check.
     """
     date = F.col("Date")
     kept = offline.where(
-        is_present("Coupon_id", PHASE_COUPON_ABSENT) & is_present(date, DATE_ABSENT) & (F.length(date) == 8)
+        is_present("Coupon_id", coupon_tokens) & is_present(date, DATE_ABSENT) & (F.length(date) == 8)
     )
     return kept.select("Coupon_id", loose_int(F.substring(date, 7, 2)).cast("int").alias("day_of_month"))
 
