@@ -19,17 +19,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` re-balanced round-robin when it has fewer partitions than the session has cores.
+#: Largest scan, in bytes, that ``spread`` re-balances; bigger tables keep their own splits.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """``df`` re-balanced round-robin when its scan is both narrow and small.
 
     A table stored as a single file or row group scans in one task, which would
-    leave every per-row step on one core.  Large tables scan in at least as
-    many splits as there are cores, and are returned unchanged.
+    leave every per-row step on one core; when it has fewer partitions than the
+    session has cores and is at most ``max_bytes``, a shuffle of it is cheap and
+    spreads the work.  Larger tables are never shuffled for this.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = _estimated_bytes(df)
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(target)
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
