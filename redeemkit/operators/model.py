@@ -123,6 +123,18 @@ def coefficients_of(model: LogisticRegressionModel, inputs: Sequence[str] = MODE
     return float(model.intercept), dict(zip(inputs, map(float, model.coefficients.toArray())))
 
 
+def coefficients_from_table(table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> tuple[float, dict[str, float]]:
+    """The intercept and weights stored in a coefficient table (``term``, ``coefficient``), e.g. for scoring streams.
+
+    The table has one row per term, so reading it is bounded by the number of inputs.
+    """
+    terms = {r["term"]: float(r["coefficient"]) for r in table.select("term", "coefficient").collect()}
+    missing = [t for t in ("intercept", *inputs) if t not in terms]
+    if missing:
+        raise ValueError(f"coefficient table lacks {missing}")
+    return terms["intercept"], {name: terms[name] for name in inputs}
+
+
 def margin(intercept: float, weights: Mapping[str, float]) -> Column:
     """intercept + sum of weight * input, as a native expression."""
     m = F.lit(float(intercept))

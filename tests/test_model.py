@@ -118,3 +118,10 @@ def test_scored_validation_rows(spark, sf001):
         assert r["raw_prediction"][0] == -m
         assert r["probability"][1] == pytest.approx(1 / (1 + math.exp(-m)), abs=1e-12)
         assert 0.0 <= r["probability"][1] <= 1.0 and r["prediction"] == (1.0 if r["probability"][1] > 0.5 else 0.0)
+
+
+def test_coefficient_table_round_trip(spark, fitted):
+    table = model.coefficient_table(spark, fitted.model)
+    intercept, weights = model.coefficients_from_table(table)
+    assert (intercept, weights) == model.coefficients_of(fitted.model)
+    assert {r["iterations"] for r in table.collect()} == {fitted.iterations}
