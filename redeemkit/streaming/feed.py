@@ -7,10 +7,15 @@ by the file's day, so the check against earlier batches reads only the days the
 batch touches.  Replaying a batch after a failure finds its rows already
 written and appends nothing, so the sink is exactly-once.
 
-Running aggregates: parsed records pass a stateful de-duplication on
-(file_name, line_no) within a watermark on ``ingested_at`` (redeliveries arrive
-within it), then a stateful aggregation in update mode whose changed rows are
-upserted into a keyed table.
+Running aggregates, two forms.  Chained after the ingest
+(``*_from_records``), they read the records table as a stream; every line is
+there once, so they need only a stateful aggregation with map-side partial
+counts, which no hot key or group of copies can overload.  Standing alone
+(``start_coupon_usage_counts``, ``start_merchant_summary``), parsed records
+pass a stateful de-duplication on (file_name, line_no) within a watermark on
+``ingested_at`` (redeliveries arrive within it) before the aggregation; that
+de-duplication shuffles every copy of a line to one task.  Either way the
+changed rows of each batch are upserted into a keyed table.
 """
 
 from __future__ import annotations
@@ -22,7 +27,9 @@ from pyspark.sql.utils import AnalysisException
 
 from redeemkit.operators import feed as feed_ops
 from redeemkit.operators import usage
-from redeemkit.schemas import FEED_SCHEMA
+from pyspark.sql.types import StringType, StructField, StructType
+
+from redeemkit.schemas import FEED_SCHEMA, ONLINE_COLUMNS
 from redeemkit.session import drop_written, materialize
 from redeemkit.streaming.upsert import read_upserted, upsert
 
@@ -162,6 +169,55 @@ def start_merchant_summary(
     return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now, buckets)
 
 
+#: Columns of the ingested records table as written by ``start_feed_ingest``.
+RECORDS_TABLE_SCHEMA = StructType(
+    [FEED_SCHEMA["file_name"], FEED_SCHEMA["line_no"], FEED_SCHEMA["ingested_at"]]
+    + [StructField(c, StringType(), True) for c in ONLINE_COLUMNS]
+    + [StructField(FEED_DAY, StringType(), True)]
+)
+
+
+def records_stream(spark: SparkSession, records_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """New rows of the ingested records table as a stream; each line is there once already."""
+    reader = spark.readStream.schema(RECORDS_TABLE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(records_path).drop(FEED_DAY)
+
+
+def start_coupon_usage_counts_from_records(
+    spark: SparkSession,
+    records_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
+) -> StreamingQuery:
+    """Per-coupon redemption counts kept from the records the ingest stream appends.
+
+    The ingest already took each line once, so this needs no de-duplication
+    state, and its aggregation combines counts map-side: no key, however hot,
+    meets in one task.
+    """
+    counts = usage.coupon_redemption_counts(records_stream(spark, records_path, files_per_batch))
+    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now, buckets)
+
+
+def start_merchant_summary_from_records(
+    spark: SparkSession,
+    records_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
+) -> StreamingQuery:
+    """The merchant consumption summary kept from the records the ingest stream appends."""
+    summary = usage.merchant_summary(records_stream(spark, records_path, files_per_batch))
+    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now, buckets)
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current rows of a table kept by one of the running aggregates."""
     return read_upserted(spark, table_path)

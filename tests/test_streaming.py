@@ -132,3 +132,21 @@ def test_feed_ingest_stopped_mid_stream_resumes_exactly(spark):
     feed_streams.start_feed_ingest(spark, landing.dir, records, quarantine, ckpt, available_now=True, files_per_batch=1).awaitTermination()
     got = feed_streams.read_ingested(spark, records).select(*feed_ops.RECORD_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+def test_chained_aggregates_equal_the_batch_results(spark):
+    expected_df, tables = _feed_df(spark)
+    batch_records = feed_ops.ingest(expected_df)[0]
+    landing, out = Landing(), tempfile.mkdtemp(prefix="redeemkit-chain-")
+    records, quarantine = os.path.join(out, "records"), os.path.join(out, "quarantine")
+    counts, summary = os.path.join(out, "counts"), os.path.join(out, "summary")
+    for phase in (tables[:1], tables[1:]):
+        for t in phase:
+            landing.put(t)
+        feed_streams.start_feed_ingest(spark, landing.dir, records, quarantine, os.path.join(out, "ckpt-i"), available_now=True).awaitTermination()
+        feed_streams.start_coupon_usage_counts_from_records(spark, records, counts, os.path.join(out, "ckpt-c"), available_now=True).awaitTermination()
+        feed_streams.start_merchant_summary_from_records(spark, records, summary, os.path.join(out, "ckpt-s"), available_now=True).awaitTermination()
+    got = {r["Coupon_id"]: r["count"] for r in feed_streams.read_table(spark, counts).collect()}
+    assert got == {r["Coupon_id"]: r["count"] for r in usage.coupon_redemption_counts(batch_records).collect()}
+    got_s = sorted(map(tuple, feed_streams.read_table(spark, summary).select("Merchant_id", "negative_count", "normal_count", "positive_count").collect()), key=str)
+    assert got_s == sorted(map(tuple, usage.merchant_summary(batch_records).collect()), key=str)
