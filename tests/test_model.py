@@ -125,3 +125,13 @@ def test_coefficient_table_round_trip(spark, fitted):
     intercept, weights = model.coefficients_from_table(table)
     assert (intercept, weights) == model.coefficients_of(fitted.model)
     assert {r["iterations"] for r in table.collect()} == {fitted.iterations}
+
+
+def test_split_is_the_same_on_every_computation(spark, sf001):
+    from collections import Counter
+
+    first = Counter(map(tuple, model_jobs.train_validation_split(spark, sf001).collect()))
+    second = Counter(map(tuple, model_jobs.train_validation_split(spark, sf001).collect()))
+    assert first == second
+    fitted = model_jobs.fit_on_split(spark, sf001, keep_log_columns=True)
+    assert fitted.train.count() == sum(n for row, n in first.items() if row[-1] == "train")
