@@ -77,13 +77,19 @@ def test_month_phase_shares_sum_to_one_for_valid_days(spark, sf001):
     assert worst <= 0.00015
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001):
+@pytest.mark.parametrize(
+    "job",
+    [online.coupon_usage_report, online.merchant_consumption_report, offline.coupon_time_distribution_report,
+     feed.online_feed_ingest, feed.online_feed_file_audit, offline.distance_label_rates],
+    ids=lambda j: j.__name__,
+)
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        a = sorted(map(tuple, online.coupon_usage_report(spark, sf001).collect()))
+        a = sorted(map(tuple, job(spark, sf001).collect()), key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    b = sorted(map(tuple, online.coupon_usage_report(spark, sf001).collect()))
+    b = sorted(map(tuple, job(spark, sf001).collect()), key=str)
     assert a == b
 
 
