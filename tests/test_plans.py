@@ -84,13 +84,15 @@ def test_month_phase_shares_sum_to_one_for_valid_days(spark, sf001):
     ids=lambda j: j.__name__,
 )
 def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    def rows():
+        return sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in job(spark, sf001).collect()), key=str)
+
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        a = sorted(map(tuple, job(spark, sf001).collect()), key=str)
+        a = rows()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    b = sorted(map(tuple, job(spark, sf001).collect()), key=str)
-    assert a == b
+    assert a == rows()
 
 
 def test_feature_tables_keep_every_row(spark, sf001):
