@@ -105,7 +105,11 @@ def export_predictions(scored: DataFrame, out: str) -> DataFrame:
 
 
 def predict_redemptions(spark: SparkSession, tables_dir: str, mode: str = "reference", output_dir: str | None = None) -> DataFrame:
-    """The whole model job; returns one prediction row per test receipt."""
+    """The whole model job; returns one prediction row per test receipt.
+
+    The returned predictions stay cached (both exports and the summary read
+    them); call ``unpersist()`` on them when done.
+    """
     out = output_dir or session.output_dir(spark, f"redemption_prediction_{mode}")
     if mode == "reference":
         report("model inputs", profile_inputs_of(spark, tables_dir), 2)
