@@ -13,7 +13,7 @@ from redeemkit.functions import valid_date
 from redeemkit.operators import features, metrics, model
 from redeemkit.operators.usage import has_coupon
 from redeemkit.plans._common import log, offline_log, report, scoring_log
-from redeemkit.sources.csv_io import profile_tables, write_single_csv
+from redeemkit.sources.csv_io import profile_tables, write_csv, write_single_csv
 
 
 def split_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,23 +88,28 @@ def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference")
     return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir, balanced=True), False, mode)))
 
 
-def export_predictions(scored: DataFrame, out: str) -> DataFrame:
-    """Writes the predictions and the submission as one headed CSV file each; returns the predictions.
+def export_predictions(scored: DataFrame, out: str, single_file: bool = True) -> DataFrame:
+    """Writes the predictions and the submission as headed CSV; returns the predictions.
 
+    Each export is one file by default; with ``single_file=False`` each is a
+    folder of parts written in parallel, for outputs too large for one writer.
     The predictions are persisted once so that both exports and the summary
     read them without scoring again.
     """
     predictions = model.prediction_table(scored).persist()
-    write_single_csv(predictions, f"{out}/predictions")
+    write = write_single_csv if single_file else (lambda df, path: write_csv(df, path, header=True))
+    write(predictions, f"{out}/predictions")
     submission = predictions.select(
         "User_id", "Coupon_id", "Date_received", F.coalesce(F.col("prob"), F.lit(0.0)).alias("Probability")
     )
-    write_single_csv(submission, f"{out}/submission")
+    write(submission, f"{out}/submission")
     log.info("predictions and submission written to %s", out)
     return predictions
 
 
-def predict_redemptions(spark: SparkSession, tables_dir: str, mode: str = "reference", output_dir: str | None = None) -> DataFrame:
+def predict_redemptions(
+    spark: SparkSession, tables_dir: str, mode: str = "reference", output_dir: str | None = None, single_file: bool = True
+) -> DataFrame:
     """The whole model job; returns one prediction row per test receipt.
 
     The returned predictions stay cached (both exports and the summary read
@@ -116,7 +121,7 @@ def predict_redemptions(spark: SparkSession, tables_dir: str, mode: str = "refer
     fitted = fit_on_split(spark, tables_dir, mode)
     report("validation", metrics.validation_metrics(model.score(fitted.model, fitted.validation), fitted.iterations), 1)
     scored = model.score(fitted.model, scoring_rows(spark, tables_dir, mode))
-    predictions = export_predictions(scored, out)
+    predictions = export_predictions(scored, out, single_file)
     report("prediction summary", model.prediction_summary(predictions), 1)
     session.drop_written(fitted.train)
     return predictions

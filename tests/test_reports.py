@@ -62,3 +62,10 @@ def test_prediction_run_writes_one_headed_file_each(spark, sf001, out):
         assert len(parts) == 1
         content = open(parts[0]).read().splitlines()
         assert content[0] == header and len(content) == predictions.count() + 1
+
+
+def test_prediction_run_can_write_parallel_parts(spark, sf001, out):
+    predictions = model.predict_redemptions(spark, sf001, output_dir=out, single_file=False)
+    parts = glob.glob(os.path.join(out, "predictions", "part-*"))
+    rows = sum(len(open(p).read().splitlines()) - 1 for p in parts)
+    assert rows == predictions.count()
