@@ -9,9 +9,22 @@ from pyspark.sql.types import StructType
 from redeemkit import schemas
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """A CSV read with a fixed schema bound to the fields by position."""
-    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True)
+#: Null token for reading CSV written by Spark: a control character that never
+#: occurs in the text.  Unquoted empty fields (how NULL is written) still read
+#: as NULL, while quoted empty fields (how '' is written) read as '', so an
+#: empty ID and a missing one stay apart.
+EXACT_NULL_TOKEN = "\u0001"
+
+
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: StructType, header: bool = True, keep_empty_strings: bool = False
+) -> DataFrame:
+    """A CSV read with a fixed schema bound to the fields by position.
+
+    With ``keep_empty_strings`` a quoted empty field reads as '' rather than NULL.
+    """
+    options = {"nullValue": EXACT_NULL_TOKEN} if keep_empty_strings else {}
+    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, **options)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -23,9 +36,10 @@ def read_merchant_summary(spark: SparkSession, path: str, header: bool = False)
     """A saved merchant summary with its four-column schema and integer counts.
 
     The merchant job writes the summary without a header, so the default reads
-    every line as data and keeps the first merchant.
+    every line as data and keeps the first merchant.  A NULL Merchant_id and an
+    empty one come back apart.
     """
-    return read_typed_csv(spark, path, schemas.SUMMARY_SCHEMA, header=header)
+    return read_typed_csv(spark, path, schemas.SUMMARY_SCHEMA, header=header, keep_empty_strings=True)
 
 
 def write_count_lines(df: DataFrame, path: str, key: str, count: str) -> None:

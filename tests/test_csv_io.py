@@ -21,7 +21,7 @@ def folder():
 
 
 # Made-up summary rows for these tests.
-SUMMARY_ROWS = [("10", 1, 2, 3), (None, 0, 4, 0), ("2", 5, 0, 7), ("a,b", 1, 1, 1)]
+SUMMARY_ROWS = [("10", 1, 2, 3), (None, 0, 4, 0), ("", 2, 2, 2), ("2", 5, 0, 7), ("a,b", 1, 1, 1), ('q"x', 0, 0, 1)]
 
 
 def test_summary_round_trip_keeps_first_row_and_null_id(spark, folder):
