@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.llm import quality_rules as rules
+from redeemkit.llm import simhash
 from redeemkit.sources.tables import load_table
 
 
@@ -16,3 +17,9 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.judge(docs, learned).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its 64-bit fingerprint in hexadecimal and the smallest document id of its group."""
+    groups = simhash.near_duplicates(load_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
