@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemkit.llm import bpe_stream, packing, simhash
 from redeemkit.llm import quality_rules as rules
-from redeemkit.llm import simhash
 from redeemkit.sources.tables import load_table
 
 
@@ -23,3 +23,13 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its 64-bit fingerprint in hexadecimal and the smallest document id of its group."""
     groups = simhash.near_duplicates(load_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of at most 4096 tokens."""
+    return packing.pack_documents(load_table(spark, tables_dir, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, digests of its token ids and of the text decoded from them."""
+    return bpe_stream.round_trip_digests(load_table(spark, tables_dir, "documents"))
