@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemkit.llm import bpe_stream, packing, simhash
+from redeemkit.llm import bpe_stream, inner_product, packing, simhash, url_filter, warc
 from redeemkit.llm import quality_rules as rules
+from redeemkit.session import materialize, output_dir
 from redeemkit.sources.tables import load_table
 
+#: Sections of the crawled sites that are taken or left.
+SITE_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its statistics, the rule that rejects it (0: none) and whether it is kept."""
@@ -33,3 +43,20 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text decoded from them."""
     return bpe_stream.round_trip_digests(load_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, whether the site rules allow its URL, and by which rule."""
+    return url_filter.judge_urls(load_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the pages as web archives that store each payload once; returns what the archives hold."""
+    path = output_dir(spark, "archives")
+    warc.write_archives(warc.resolve_revisits(load_table(spark, tables_dir, "pages")), path)
+    return warc.follow_revisits(materialize(warc.read_archives(spark, path, payloads=False), "archive-records"))
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return inner_product.top_products(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
