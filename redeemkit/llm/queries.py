@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemkit.llm import bpe_stream, inner_product, packing, simhash, url_filter, warc
+from redeemkit.llm import bpe_stream, inner_product, line_crf, packing, simhash, url_filter, warc
 from redeemkit.llm import quality_rules as rules
 from redeemkit.session import materialize, output_dir
 from redeemkit.sources.tables import load_table
@@ -60,3 +60,14 @@ def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     return inner_product.top_products(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, a quality score learned from two thirds of the labels; the rest are held out."""
+    docs, labels = (load_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    field = line_crf.learn_field(docs, labels.where(~held_out))
+    scores = line_crf.score_documents(docs, field)
+    held_out = F.coalesce(held_out, F.lit(False))
+    score = F.col("quality_score")
+    return scores.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
