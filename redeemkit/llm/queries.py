@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemkit.llm import bpe_stream, inner_product, line_crf, packing, simhash, url_filter, warc
+from redeemkit.llm import bpe_stream, inner_product, line_crf, packing, secret_scan, simhash, url_filter, warc
 from redeemkit.llm import quality_rules as rules
 from redeemkit.session import materialize, output_dir
 from redeemkit.sources.tables import load_table
@@ -71,3 +71,8 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(held_out, F.lit(False))
     score = F.col("quality_score")
     return scores.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per secret found in a document, where it stands and how sure the forest is."""
+    return secret_scan.find_secrets(load_table(spark, tables_dir, "documents"), secret_scan.train())
