@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Facts of a line; each is used for the line itself and for its two neighbours.
-FACTS = ("length", "word_length", "symbols", "capitals", "digits", "marks", "repeated_pairs", "same_as_before", "no_words")
+FACTS = ("length", "word_length", "symbols", "capitals", "digits", "marks", "repeated_triples", "same_as_before", "no_words")
 
 
 def line_facts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,11 +31,11 @@ def line_facts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     flat = lines.flatten()
     count = lambda pattern: pc.count_substring_regex(flat, pattern).to_numpy().astype(float)
     chars = pc.utf8_length(flat).to_numpy().astype(float)
-    words, pairs, repeats = np.zeros((3, len(flat)))
+    words, triples, repeats = np.zeros((3, len(flat)))
     before = None
     for i, line in enumerate(flat.to_pylist()):
         found = line.split()
-        words[i], pairs[i] = len(found), len(set(zip(found, found[1:])))
+        words[i], triples[i] = len(found), len(set(zip(found, found[1:], found[2:])))
         repeats[i] = line == before and bool(found)
         before = line
     starts = np.cumsum(counts) - counts
@@ -49,7 +49,7 @@ def line_facts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             per(count(r"\p{Lu}\p{Lu}+"), words),
             per(count(r"\p{N}+"), words),
             per(count(r"[!?]"), words),
-            (words > 1) * (1 - per(pairs, words - 1)),
+            (words > 2) * (1 - per(triples, words - 2)),
             repeats,
             words == 0,
         ],
@@ -120,33 +120,33 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float, balanced: bool = False
     return w
 
 
-def fit_field(facts: np.ndarray, weight: np.ndarray, counts: np.ndarray, labels: np.ndarray, rounds: int = 3) -> LineField:
+def fit_field(facts: np.ndarray, weight: np.ndarray, counts: np.ndarray, labels: np.ndarray, rounds: int = 2) -> LineField:
     """Fits the field to documents labelled 1 (good) or 0 (bad).
 
-    Lines have no labels of their own.  They begin with their document's; then, in each
-    round, lines of bad documents that look good among their neighbours are taken as
-    good, as long as the document keeps its worst line.  Weights and bond are fitted by
-    pseudo-likelihood: each line given its neighbours' labels.
+    Lines have no labels of their own.  They begin with their document's; then lines of
+    bad documents that look good are taken as good, as long as the document keeps its
+    worst line.  The weights come first, from the lines alone.  The bond is then the one
+    under which each line is likeliest given its neighbours; fitted together with the
+    weights it would take their place, as neighbours mostly share a document's label.
     """
     x = _beside(facts, counts).astype(float)
     owner = np.repeat(np.arange(len(counts)), counts)
     starts = np.cumsum(counts) - counts
     lines = labels[owner].astype(float)
-    inner = np.ones(len(lines), bool)
-    inner[starts] = False
-    field = LineField(np.zeros(x.shape[1]), 0.0, (1.0, 0.0))
     for _ in range(rounds):
-        sides = np.zeros(len(lines))
-        at = np.flatnonzero(inner)
-        sides[at] += 2 * lines[at - 1] - 1
-        sides[at - 1] += 2 * lines[at] - 1
-        w = _logistic(np.column_stack([x, sides]), lines, ridge=0.1, balanced=True)
-        field = LineField(w[:-1], float(np.clip(2 * w[-1], 0, 3)), (1.0, 0.0))
-        good = field.marginals(x @ field.weights, counts)
-        worst = np.minimum.reduceat(good, starts)[owner]
-        lines = np.where(labels[owner] == 1, 1.0, (good > 0.5) & (good > worst)).astype(float)
-    share = _means(good, weight, counts)
-    curve = _logistic(np.column_stack([share, np.ones(len(share))]), labels.astype(float), ridge=1e-3)
+        weights = _logistic(x, lines, ridge=0.1, balanced=True)
+        score = x @ weights
+        worst = np.minimum.reduceat(score, starts)[owner]
+        lines = np.where(labels[owner] == 1, 1.0, (score > 0) & (score > worst)).astype(float)
+    sides, after = np.zeros(len(lines)), np.ones(len(lines), bool)
+    after[starts] = False
+    at = np.flatnonzero(after)
+    sides[at] += 2 * lines[at - 1] - 1
+    sides[at - 1] += 2 * lines[at] - 1
+    fit = lambda bond: np.logaddexp(0, -(2 * lines - 1) * (score + bond * sides)).sum()
+    field = LineField(weights, min(np.arange(0, 2.01, 0.1).tolist(), key=fit), (1.0, 0.0))
+    share = _means(field.marginals(score, counts), weight, counts)
+    curve = _logistic(np.column_stack([share, np.ones(len(share))]), labels.astype(float), ridge=0.1)
     return LineField(field.weights, field.bond, (float(curve[0]), float(curve[1])))
 
 
@@ -202,9 +202,9 @@ def score_documents(docs: DataFrame, field: LineField, columns: Sequence[str] =
 
 def keep_good(docs: DataFrame, field: LineField, threshold: float = 0.5) -> DataFrame:
     """The documents that score at least ``threshold``, with their own columns only."""
+    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index("text")
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
