@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def stream_encoder(path: str) -> WordPieces:
         model = json.load(f)["model"]
     vocab = model["vocab"]
     machine = Transducer([tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]], model.get("end_of_word_suffix") or "")
-    return WordPieces(Tokenizer.from_file(path), lambda piece: tuple(vocab[t] for t in machine.tokens([piece])))
+    return WordPieces(Tokenizer.from_file(path), lambda piece: [vocab[t] for t in machine.tokens([piece])])
 
 
 @cache
@@ -138,7 +139,7 @@ def digest_round_trip(text: str, encoder: WordPieces, decoder: TextDecoder) -> t
     """Number of ids, SHA-256 of the ids as text, SHA-256 of the text decoded from them."""
     ids_hash, text_hash, n = hashlib.sha256(), hashlib.sha256(), 0
     for run in encoder.runs(text):
-        ids = [i for word in run for i in word]
+        ids = np.frombuffer(run, "<u4").tolist()
         if ids:
             ids_hash.update((" " * (n > 0) + " ".join(map(str, ids))).encode())
             text_hash.update(decoder.feed(ids).encode())

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -39,44 +38,54 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+def pack_ids(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, "<u4").tobytes()
+
+
 class WordPieces:
-    """Encodes texts word by word; ``merge`` turns one pre-token, in byte letters, into ids."""
+    """Encodes texts word by word; ``merge`` turns one pre-token, in byte letters, into ids.
+
+    Ids are kept as little-endian unsigned 32-bit numbers, so that a text's are its words' joined.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], tuple[int, ...]], most_words: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], Iterable[int]], most_words: int = 800_000):
         self._tokenizer, self._merge, self._most = tokenizer, merge, most_words
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self._specials = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
-        self._latin = {chr(b): "".join(byte_letters()[x] for x in chr(b).encode()) for b in range(256)}
+        self._latin = {b: "".join(byte_letters()[x] for x in chr(b).encode()) for b in range(256)}
 
     def _split(self, word: str) -> list[str]:
         if max(word) < "Ā":
-            return ["".join(map(self._latin.__getitem__, p)) for p in _LATIN.findall(word.lower())]
+            return [p.translate(self._latin) for p in _LATIN.findall(word.lower())]
         normal = self._tokenizer.normalizer.normalize_str(word)
         return [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         ids = self._pieces.get(piece)
         if ids is None:
-            ids = self._merge(piece)
+            ids = pack_ids(self._merge(piece))
             if len(piece) <= 64:
                 if len(self._pieces) >= self._most:
                     self._pieces.clear()
                 self._pieces[piece] = ids
         return ids
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        at = 0
+    def _word(self, word: str) -> bytes:
+        # Most words are letters alone or end in one sign; they need no pattern.
+        if word.isascii() and word.isprintable():
+            body, last = (word, "") if word[-1].isalnum() else (word[:-1], word[-1])
+            if body.isalpha():
+                return self._piece(body.lower()) + (self._piece(last) if last else b"")
+        ids, at = b"", 0
         for m in self._specials.finditer(word):
-            if m.start() > at:
-                ids.extend(chain.from_iterable(map(self._piece, self._split(word[at : m.start()]))))
-            ids.append(self._special[m.group()])
+            ids += self._plain(word[at : m.start()]) + pack_ids([self._special[m.group()]])
             at = m.end()
-        if at < len(word):
-            ids.extend(chain.from_iterable(map(self._piece, self._split(word[at:]))))
-        return tuple(ids)
+        return ids + self._plain(word[at:])
+
+    def _plain(self, word: str) -> bytes:
+        return b"".join(map(self._piece, self._split(word))) if word else b""
 
     def _slices(self, text: str) -> Iterator[str]:
         """The text in slices of about a million characters that end at white space."""
@@ -89,28 +98,31 @@ class WordPieces:
             at = end.start()
         yield text[at:] if at else text
 
-    def runs(self, text: str) -> Iterator[list[tuple[int, ...]]]:
-        """The ids of the words of ``text``, slice by slice."""
+    def runs(self, text: str) -> Iterator[bytes]:
+        """The ids of ``text``, slice by slice."""
         for part in self._slices(text):
             words = _WORDS.findall(part) if _SEPARATORS.search(part) else part.split()
             found = list(map(self._words.get, words))
-            if None in found:
-                for k, ids in enumerate(found):
-                    if ids is None:
-                        found[k] = ids = self._words.get(words[k]) or self._word(words[k])
-                        if len(words[k]) <= 64:
-                            if len(self._words) >= self._most:
-                                self._words.clear()
-                            self._words[words[k]] = ids
-            yield found
+            k = -1
+            for _ in range(found.count(None)):
+                k = found.index(None, k + 1)
+                word = words[k]
+                ids = self._words.get(word)
+                if ids is None:
+                    ids = self._word(word)
+                    if len(word) <= 64:
+                        if len(self._words) >= self._most:
+                            self._words.clear()
+                        self._words[word] = ids
+                found[k] = ids
+            yield b"".join(found)
 
     def count(self, text: str) -> int:
-        return sum(sum(map(len, run)) for run in self.runs(text))
+        return sum(map(len, self.runs(text))) // 4
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as unsigned 32-bit numbers."""
-        parts = [np.fromiter(chain.from_iterable(run), "<u4") for run in self.runs(text)]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+        """The ids of ``text``."""
+        return np.frombuffer(b"".join(self.runs(text)), "<u4")
 
 
 @cache
@@ -118,4 +130,4 @@ def library_pieces(path: str) -> WordPieces:
     """Encoding with the tokenizers library's own merges; one per process and file."""
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
-    return WordPieces(tokenizer, lambda piece: tuple(t.id for t in model.tokenize(piece)))
+    return WordPieces(tokenizer, lambda piece: [t.id for t in model.tokenize(piece)])
