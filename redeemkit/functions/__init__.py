@@ -4,6 +4,7 @@ from redeemkit.functions.parsing import (
     digits_int,
     half_up_ratio,
     loose_int,
+    loose_whole,
     loose_double,
     strict_count,
     valid_date,
@@ -27,6 +28,7 @@ __all__ = [
     "is_present",
     "loose_double",
     "loose_int",
+    "loose_whole",
     "null_if_missing",
     "strict_count",
     "valid_date",

@@ -13,16 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Optionally signed ASCII digits with surrounding white space.
-INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INT_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 #: Optionally signed ASCII digits and nothing else.
-COUNT_TEXT = r"^[+-]?[0-9]+$"
+COUNT_TEXT = r"^[+-]?[0-9]+\z"
 
 #: Decimal or scientific notation, as a float literal without white space.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Exactly eight ASCII digits, the shape of a yyyyMMdd date.
-DATE_TEXT = r"^[0-9]{8}$"
+DATE_TEXT = r"^[0-9]{8}\z"
 
 
 def _col(c) -> Column:
@@ -46,6 +46,12 @@ def loose_int(c) -> Column:
     return F.when(c.rlike(INT_TEXT), _strip_ws(c).try_cast("bigint"))
 
 
+def loose_whole(c) -> Column:
+    """``loose_int`` for numbers of up to 38 digits, as a DECIMAL."""
+    c = _col(c)
+    return F.when(c.rlike(INT_TEXT), _strip_ws(c).try_cast("decimal(38,0)"))
+
+
 def strict_count(c) -> Column:
     """Text read as a BIGINT only when it is an optionally signed run of ASCII digits."""
     c = _col(c)
@@ -85,12 +91,12 @@ def half_up_ratio(numerator, denominator, places: int = 4) -> Column:
 
     Works on the integers so that ties such as 57/800 = 0.07125 round up to
     0.0713 exactly, where rounding the double can land on either side.  NULL
-    when the denominator is not above 0 or the arithmetic would overflow.
+    when the denominator is not above 0.
     """
-    n = _col(numerator).cast("bigint")
-    d = _col(denominator).cast("bigint")
+    n = _col(numerator).cast("bigint").cast("decimal(38,0)")
+    d = _col(denominator).cast("bigint").cast("decimal(38,0)")
     scale = 10**places
-    twice = F.try_multiply(F.lit(2), d)
-    scaled = F.try_add(F.try_multiply(F.abs(n), F.lit(2 * scale)), d)
-    whole = (scaled - F.pmod(scaled, twice)) / twice
-    return F.when(d > 0, F.signum(n) * whole / F.lit(float(scale)))
+    twice, scaled = d * 2, F.abs(n) * (2 * scale) + d
+    whole = ((scaled - F.pmod(scaled, twice)) / twice).cast("double")
+    # Adding zero turns a negative zero into zero.
+    return F.when(d > 0, F.signum(n.cast("double")) * whole / F.lit(float(scale)) + F.lit(0.0))

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redeemkit.functions import digits_int, loose_double, loose_int, valid_date
+from redeemkit.functions import digits_int, loose_double, loose_int, loose_whole, valid_date
 from redeemkit.schemas import MODEL_INPUTS
 
 MODES = ("reference", "corrected")
@@ -76,7 +76,7 @@ def distance_num(distance="Distance") -> Column:
 def redemption_label(received="Date_received", used="Date", mode: str = "reference", horizon: int = HORIZON_DAYS) -> Column:
     """1 when the coupon was used 0 to ``horizon`` days (reference: integer date steps) after receipt, else 0."""
     if _mode(mode) == "reference":
-        gap = F.try_subtract(loose_int(_col(used)), loose_int(_col(received)))
+        gap = F.try_subtract(loose_whole(_col(used)), loose_whole(_col(received)))
     else:
         gap = F.datediff(valid_date(_col(used)), valid_date(_col(received)))
     return F.when(gap.between(0, horizon), 1).otherwise(0).cast("int")
@@ -125,7 +125,7 @@ def coupon_type(discount="Discount_rate", mode: str = "reference") -> Column:
 # feature is derived from the parsed columns in the next.  Nested parses inside
 # CASE branches would otherwise be evaluated again in each branch.
 
-_STAGE = ("_parts", "_plain", "_first", "_second", "_recv_int", "_used_int", "_recv_date", "_used_date")
+_STAGE = ("_parts", "_plain", "_first", "_second", "_recv_int", "_recv_whole", "_used_whole", "_recv_date", "_used_date")
 
 
 def _parsed_columns(received: str, used: str | None, discount: str) -> tuple[dict, dict]:
@@ -136,7 +136,8 @@ def _parsed_columns(received: str, used: str | None, discount: str) -> tuple[dic
         "_recv_date": valid_date(F.col(received)),
     }
     if used is not None:
-        first["_used_int"] = loose_int(F.col(used))
+        first["_recv_whole"] = loose_whole(F.col(received))
+        first["_used_whole"] = loose_whole(F.col(used))
         first["_used_date"] = valid_date(F.col(used))
     second = {
         "_first": loose_double(F.get(F.col("_parts"), 0)),
@@ -157,7 +158,7 @@ def _staged_features(labelled: bool, mode: str, received: str, discount: str) ->
         n = F.when(F.length(F.col(received)) == 8, F.col("_recv_int"))
         month = F.floor(F.pmod(n, F.lit(10000)) / 100).cast("int")
         weekday = (F.pmod(F.pmod(n, F.lit(100)), F.lit(7)) + 1).cast("int")
-        gap = F.try_subtract(F.col("_used_int"), F.col("_recv_int"))
+        gap = F.try_subtract(F.col("_used_whole"), F.col("_recv_whole"))
     else:
         colon = F.when(n_parts.isin(2, 3), ratio)
         number = F.when((plain >= 0) & (plain <= 1) & ~F.isnan(plain), F.lit(1.0) - plain)

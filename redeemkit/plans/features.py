@@ -15,97 +15,97 @@ from redeemkit.sources.tables import load_table
 
 def discount_rate_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the numeric discount parsed as the established features do."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "discount_rate_num", "reference")
+    return features.with_discount(offline_log(spark, tables_dir), "reference")
 
 
 def discount_rate_feature_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the discount as the fraction of the price saved."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "discount_rate_num", "corrected")
+    return features.with_discount(offline_log(spark, tables_dir), "corrected")
 
 
 def distance_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the numeric distance, 11 for unknown."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "distance_num")
+    return features.with_distance(offline_log(spark, tables_dir))
 
 
 def redemption_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the label: used within 15 integer date steps after receipt."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "label", "reference")
+    return features.with_label(offline_log(spark, tables_dir), "reference")
 
 
 def redemption_label_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the label: used 0 to 15 calendar days after receipt."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "label", "corrected")
+    return features.with_label(offline_log(spark, tables_dir), "corrected")
 
 
 def month_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the receipt month from the date digits."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "month", "reference")
+    return features.with_month(offline_log(spark, tables_dir), "reference")
 
 
 def month_feature_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the calendar month of receipt."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "month", "corrected")
+    return features.with_month(offline_log(spark, tables_dir), "corrected")
 
 
 def weekday_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the day-of-month weekday number."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "weekday", "reference")
+    return features.with_weekday(offline_log(spark, tables_dir), "reference")
 
 
 def weekday_feature_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the ISO weekday of receipt."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "weekday", "corrected")
+    return features.with_weekday(offline_log(spark, tables_dir), "corrected")
 
 
 def weekend_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the day-of-month weekend flag."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "is_weekend", "reference")
+    return features.with_weekend_flag(offline_log(spark, tables_dir), "reference")
 
 
 def weekend_flag_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows flagged when received on a Saturday or Sunday."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "is_weekend", "corrected")
+    return features.with_weekend_flag(offline_log(spark, tables_dir), "corrected")
 
 
 def year_end_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows flagged when the receipt month digits are 11 or 12."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "is_end_of_year", "reference")
+    return features.with_year_end_flag(offline_log(spark, tables_dir), "reference")
 
 
 def year_end_flag_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows flagged when received on a real November or December date."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "is_end_of_year", "corrected")
+    return features.with_year_end_flag(offline_log(spark, tables_dir), "corrected")
 
 
 def coupon_type_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with the coupon type from the shape of the discount text."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "coupon_type", "reference")
+    return features.with_coupon_type(offline_log(spark, tables_dir), "reference")
 
 
 def coupon_type_feature_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline rows with both colon forms typed as spend-threshold coupons."""
-    return features.with_feature(offline_log(spark, tables_dir, balanced=True), "coupon_type", "corrected")
+    return features.with_coupon_type(offline_log(spark, tables_dir), "corrected")
 
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offline row with all features and the label, nothing filled."""
-    return features.build_features(offline_log(spark, tables_dir, balanced=True), True, "reference")
+    return features.build_features(offline_log(spark, tables_dir), True, "reference")
 
 
 def training_features_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offline row with all corrected features and the calendar label, nothing filled."""
-    return features.build_features(offline_log(spark, tables_dir, balanced=True), True, "corrected")
+    return features.build_features(offline_log(spark, tables_dir), True, "corrected")
 
 
 def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test receipt with all features, no label."""
-    return features.build_features(scoring_log(spark, tables_dir, balanced=True), False, "reference")
+    return features.build_features(scoring_log(spark, tables_dir), False, "reference")
 
 
 def scoring_features_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test receipt with all corrected features, no label."""
-    return features.build_features(scoring_log(spark, tables_dir, balanced=True), False, "corrected")
+    return features.build_features(scoring_log(spark, tables_dir), False, "corrected")
 
 
 def filled_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,27 +9,26 @@ from redeemkit.operators import feed
 from redeemkit.sources.tables import load_table
 
 
-def ingest_to_tables(feed_df: DataFrame, records_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_to_tables(feed_df: DataFrame, records_path: str, quarantine_path: str) -> None:
     """Appends a feed's records to the online log table and its rejects to the quarantine table.
 
-    The lines are de-duplicated, classed and split once into a written table;
-    both appends and the returned records and rejects read it.
+    The lines are de-duplicated once, into a table that both appends read and that goes afterwards.
     """
-    classified = session.materialize(feed.classify_lines(feed.first_deliveries(feed_df)), "feed_lines")
-    records, rejects = feed.records(classified), feed.rejects(classified)
-    records.write.mode("append").parquet(records_path)
-    rejects.write.mode("append").parquet(quarantine_path)
-    return records, rejects
+    lines = session.materialize(feed.first_deliveries(feed_df), "feed_lines")
+    classified = feed.classify_lines(lines)
+    feed.records(classified).write.mode("append").parquet(records_path)
+    feed.rejects(classified).write.mode("append").parquet(quarantine_path)
+    session.drop_written(lines)
 
 
 def online_feed_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed ingest job: records appended to ``<output_dir>/online_log``, rejects to ``<output_dir>/quarantine``.
 
-    Returns the records: each file line once, from its first delivery.
+    Returns the online log as it stands afterwards: each file line once, from its first delivery.
     """
     out = output_dir or session.output_dir(spark, "online_feed_ingest")
-    feed_df = load_table(spark, tables_dir, "online_feed")
-    return ingest_to_tables(feed_df, f"{out}/online_log", f"{out}/quarantine")[0]
+    ingest_to_tables(load_table(spark, tables_dir, "online_feed"), f"{out}/online_log", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/online_log")
 
 
 def online_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from redeemkit.sources.csv_io import profile_tables, write_csv, write_single_csv
 
 def split_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offline log with each row's random side, drawn before any other column is added."""
-    return model.with_split(offline_log(spark, tables_dir, balanced=True))
+    return model.with_split(offline_log(spark, tables_dir))
 
 
 def training_rows(split: DataFrame, mode: str = "reference") -> DataFrame:
@@ -67,7 +67,9 @@ def train_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_redemption_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted model's intercept and coefficients with its iteration count."""
-    return model.coefficient_table(spark, fit_on_split(spark, tables_dir).model)
+    fitted = fit_on_split(spark, tables_dir)
+    session.drop_written(fitted.train)
+    return model.coefficient_table(spark, fitted.model)
 
 
 def scored_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,12 +82,15 @@ def scored_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation rows, exact ROC AUC, accuracy and iterations of the fitted model."""
     fitted = fit_on_split(spark, tables_dir)
-    return metrics.validation_metrics(model.score(fitted.model, fitted.validation), fitted.iterations)
+    found = metrics.validation_metrics(model.score(fitted.model, fitted.validation), fitted.iterations)
+    one_row = spark.createDataFrame(found.collect(), found.schema)
+    session.drop_written(fitted.train)
+    return one_row
 
 
 def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
     """Filled, assembled test receipts."""
-    return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir, balanced=True), False, mode)))
+    return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir), False, mode)))
 
 
 def export_predictions(scored: DataFrame, out: str, single_file: bool = True) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -12,28 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "redeemkit.output.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    Uses the folder the SparkContext already has, else ``spark.checkpoint.dir``.
-    Only a local-mode session without either gets a fresh private folder; on a
-    cluster the setting must name a shared folder, so its absence is an error.
+    Uses the folder the SparkContext already has, else ``spark.checkpoint.dir``, else
+    a folder in the session's warehouse, which executors share as they share its tables.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif _is_local(spark):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="redeemkit-checkpoint-"))
-    else:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    sc.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
     return sc.getCheckpointDir()
 
 

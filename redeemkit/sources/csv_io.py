@@ -15,16 +15,21 @@ from redeemkit import schemas
 #: empty ID and a missing one stay apart.
 EXACT_NULL_TOKEN = "\u0001"
 
+#: Writer options that keep white space around values, and write quotes doubled.
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 def read_typed_csv(
     spark: SparkSession, path: str, schema: StructType, header: bool = True, keep_empty_strings: bool = False
 ) -> DataFrame:
     """A CSV read with a fixed schema bound to the fields by position.
 
-    With ``keep_empty_strings`` a quoted empty field reads as '' rather than NULL.
+    With ``keep_empty_strings`` values come back exactly as the writers here wrote them:
+    a quoted empty field reads as '' rather than NULL, and a value may hold line breaks.
+    Files are then read whole, each by one task.
     """
-    options = {"nullValue": EXACT_NULL_TOKEN} if keep_empty_strings else {}
-    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, **options)
+    options = {"nullValue": EXACT_NULL_TOKEN, "multiLine": True} if keep_empty_strings else {}
+    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, escape='"', **options)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +58,7 @@ def write_count_lines(df: DataFrame, path: str, key: str, count: str) -> None:
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """A folder of CSV parts written in parallel, replacing earlier output."""
-    df.write.mode("overwrite").csv(path, header=header)
+    df.write.mode("overwrite").csv(path, header=header, **_EXACT)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
@@ -62,7 +67,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     The rows are computed in parallel and only the final write runs in one
     task; use ``write_csv`` for exports too large for a single file.
     """
-    df.repartition(1).write.mode("overwrite").csv(path, header=True)
+    df.repartition(1).write.mode("overwrite").csv(path, header=True, **_EXACT)
 
 
 def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:

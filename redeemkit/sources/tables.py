@@ -1,6 +1,6 @@
 """Loading the stored coupon tables.
 
-Tables are Parquet files named ``<table>.parquet`` inside one folder.  Logs are
+Tables are Parquet files named ``<table>.parquet`` inside one folder; logs may be CSV.  Logs are
 bound to their fixed text schema by position, as a headed CSV with a schema is,
 so a renamed or retyped column in an export cannot shift the analyses.
 """
@@ -13,49 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit import schemas
+from redeemkit.session import path_exists
+from redeemkit.sources.csv_io import read_typed_csv
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Largest scan, in bytes, that ``spread`` re-balances; bigger tables keep their own splits.
-SPREAD_MAX_BYTES = 1 << 30
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table ``name``.
 
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size if isinstance(size, int) else size.toString())
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """``df`` re-balanced round-robin when its scan is both narrow and small.
-
-    A table stored as a single file or row group scans in one task, which would
-    leave every per-row step on one core; when it has fewer partitions than the
-    session has cores and is at most ``max_bytes``, a shuffle of it is cheap and
-    spreads the work.  Larger tables are never shuffled for this.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = _estimated_bytes(df)
-    if size is None or size > max_bytes:
-        return df
-    return df.repartition(target)
-
-
-def load_table(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
-    """The stored table ``name``; with ``balanced``, re-balanced across the cores when its scan is narrow.
-
-    Balancing pays off before heavy per-row work (feature parsing, model
-    fitting); scans feeding a filter and an aggregation are left as they are.
+    A coupon log may also be a headed CSV file or folder ``<name>.csv``; it is read
+    where there is no Parquet table, its text columns bound by position.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if balanced else df
+    path = table_path(tables_dir, name)
+    csv = path.removesuffix(".parquet") + ".csv"
+    if name in _LOG_COLUMNS and not path_exists(spark, path) and path_exists(spark, csv):
+        return read_typed_csv(spark, csv, schemas.text_schema(_LOG_COLUMNS[name]))
+    return spark.read.parquet(path)
 
 
 def bind_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,6 +49,6 @@ _LOG_COLUMNS = {
 }
 
 
-def load_log(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
+def load_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A coupon log with its fixed text columns bound by position."""
-    return bind_text_columns(load_table(spark, tables_dir, name, balanced), _LOG_COLUMNS[name])
+    return bind_text_columns(load_table(spark, tables_dir, name), _LOG_COLUMNS[name])

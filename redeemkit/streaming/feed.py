@@ -7,15 +7,10 @@ by the file's day, so the check against earlier batches reads only the days the
 batch touches.  Replaying a batch after a failure finds its rows already
 written and appends nothing, so the sink is exactly-once.
 
-Running aggregates, two forms.  Chained after the ingest
-(``*_from_records``), they read the records table as a stream; every line is
-there once, so they need only a stateful aggregation with map-side partial
-counts, which no hot key or group of copies can overload.  Standing alone
-(``start_coupon_usage_counts``, ``start_merchant_summary``), parsed records
-pass a stateful de-duplication on (file_name, line_no) within a watermark on
-``ingested_at`` (redeliveries arrive within it) before the aggregation; that
-de-duplication shuffles every copy of a line to one task.  Either way the
-changed rows of each batch are upserted into a keyed table.
+Running aggregates (``*_from_records``) read the records table as a stream.  Every line
+is there once, however late it or a redelivery came, so they need only a stateful
+aggregation with map-side partial counts, which no hot key or group of copies can
+overload.  The changed rows of each batch go into a keyed table.
 """
 
 from __future__ import annotations
@@ -23,22 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from redeemkit.operators import feed as feed_ops
 from redeemkit.operators import usage
 from pyspark.sql.types import StringType, StructField, StructType
 
 from redeemkit.schemas import FEED_SCHEMA, ONLINE_COLUMNS
-from redeemkit.session import drop_written, materialize
+from redeemkit.session import drop_written, materialize, path_exists
 from redeemkit.streaming.upsert import read_upserted, upsert
 
 #: Partition column of the ingested tables: the day in the file name.
 FEED_DAY = "feed_day"
 
-#: How long after a line's first delivery a redelivery is still recognised.
-REDELIVERY_WINDOW = "7 days"
-
+_KEY_SCHEMA = StructType([FEED_SCHEMA["file_name"], FEED_SCHEMA["line_no"]])
 
 def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """The feed files landing in ``source_dir`` as a stream, oldest file first.
@@ -60,35 +52,33 @@ def feed_day(file_name: Column) -> Column:
 
 def _existing_keys(spark: SparkSession, path: str, days: list[str]) -> DataFrame | None:
     """Keys already in the table, reading only the partitions of ``days`` (no full listing)."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    present = [f"{path}/{FEED_DAY}={d}" for d in days if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{FEED_DAY}={d}"))]
+    present = [p for d in days if path_exists(spark, p := f"{path}/{FEED_DAY}={d}")]
     if not present:
         return None
-    try:
-        table = spark.read.option("basePath", path).parquet(*present)
-    except AnalysisException:
-        return None
-    return table.select("file_name", "line_no")
+    return spark.read.schema(_KEY_SCHEMA).option("basePath", path).parquet(*present).select("file_name", "line_no")
 
 
 def ingest_batch(batch: DataFrame, records_path: str, quarantine_path: str) -> None:
-    """Appends a batch's new records and rejects, skipping lines already ingested."""
+    """Appends a batch's new records and rejects, skipping lines already ingested.
+
+    The batch is de-duplicated once, into a table that both appends read.
+    """
     spark = batch.sparkSession
-    lines = feed_ops.first_deliveries(batch).withColumn(FEED_DAY, feed_day(F.col("file_name")))
-    days = [r[FEED_DAY] for r in lines.select(FEED_DAY).distinct().collect()]
+    days = [r[FEED_DAY] for r in batch.select(feed_day(F.col("file_name")).alias(FEED_DAY)).distinct().collect()]
     if not days:
         return
+    lines = feed_ops.first_deliveries(batch)
     for path in (records_path, quarantine_path):
         seen = _existing_keys(spark, path, days)
         if seen is not None:
             lines = lines.join(seen, ["file_name", "line_no"], "left_anti")
-    classified = materialize(feed_ops.classify_lines(lines), "feed_batch_lines")
+    written = materialize(lines, "feed_batch_lines")
+    classified = feed_ops.classify_lines(written)
     records = feed_ops.records(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     rejects = feed_ops.rejects(classified).withColumn(FEED_DAY, feed_day(F.col("file_name")))
     records.write.mode("append").partitionBy(FEED_DAY).parquet(records_path)
     rejects.write.mode("append").partitionBy(FEED_DAY).parquet(quarantine_path)
-    drop_written(classified)
+    drop_written(written)
 
 
 def start_feed_ingest(
@@ -120,18 +110,12 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(FEED_DAY)
 
 
-def unique_records(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Parsed records of a feed stream, each (file_name, line_no) once within ``window``."""
-    lines = feed_ops.classify_lines(stream.withWatermark("ingested_at", window))
-    return feed_ops.records(lines).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-
-
 def _start_upsert(
-    aggregated: DataFrame, table_path: str, keys: list[str], checkpoint_path: str, available_now: bool, buckets: int
+    aggregated: DataFrame, table_path: str, keys: list[str], checkpoint_path: str, available_now: bool
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _: upsert(df, table_path, keys, buckets))
+        .foreachBatch(lambda df, batch: upsert(df, table_path, keys, batch))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -139,36 +123,6 @@ def _start_upsert(
     return writer.start()
 
 
-def start_coupon_usage_counts(
-    spark: SparkSession,
-    source_dir: str,
-    table_path: str,
-    checkpoint_path: str,
-    available_now: bool = False,
-    files_per_batch: int | None = None,
-    buckets: int = 16,
-) -> StreamingQuery:
-    """Keeps per-coupon redemption counts of the streaming feed in a keyed table."""
-    counts = usage.redemptions(unique_records(feed_stream(spark, source_dir, files_per_batch))).groupBy("Coupon_id").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now, buckets)
-
-
-def start_merchant_summary(
-    spark: SparkSession,
-    source_dir: str,
-    table_path: str,
-    checkpoint_path: str,
-    available_now: bool = False,
-    files_per_batch: int | None = None,
-    buckets: int = 16,
-) -> StreamingQuery:
-    """Keeps the merchant consumption summary of the streaming feed in a table keyed by Merchant_id."""
-    summary = usage.merchant_summary(unique_records(feed_stream(spark, source_dir, files_per_batch)))
-    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now, buckets)
-
-
 #: Columns of the ingested records table as written by ``start_feed_ingest``.
 RECORDS_TABLE_SCHEMA = StructType(
     [FEED_SCHEMA["file_name"], FEED_SCHEMA["line_no"], FEED_SCHEMA["ingested_at"]]
@@ -192,7 +146,6 @@ def start_coupon_usage_counts_from_records(
     checkpoint_path: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Per-coupon redemption counts kept from the records the ingest stream appends.
 
@@ -201,7 +154,7 @@ def start_coupon_usage_counts_from_records(
     meets in one task.
     """
     counts = usage.coupon_redemption_counts(records_stream(spark, records_path, files_per_batch))
-    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now, buckets)
+    return _start_upsert(counts, table_path, ["Coupon_id"], checkpoint_path, available_now)
 
 
 def start_merchant_summary_from_records(
@@ -211,11 +164,10 @@ def start_merchant_summary_from_records(
     checkpoint_path: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """The merchant consumption summary kept from the records the ingest stream appends."""
     summary = usage.merchant_summary(records_stream(spark, records_path, files_per_batch))
-    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now, buckets)
+    return _start_upsert(summary, table_path, ["Merchant_id"], checkpoint_path, available_now)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -28,7 +28,6 @@ def start_month_phase_counts(
     checkpoint_path: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Keeps exact per-coupon phase counts of the streaming offline log in a keyed table.
 
@@ -39,7 +38,7 @@ def start_month_phase_counts(
     counts = usage.phase_counts(usage.dated_redemptions(stream))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _: upsert(df, table_path, ["Coupon_id"], buckets))
+        .foreachBatch(lambda df, batch: upsert(df, table_path, ["Coupon_id"], batch))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:

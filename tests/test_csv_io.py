@@ -80,3 +80,24 @@ def test_query_views_and_profile(spark):
     assert csv_io.query_views(spark, "SELECT SUM(x) AS s FROM ta", ta=a).first()["s"] == 3
     prof = {r["table_name"]: (r["row_count"], r["columns"]) for r in csv_io.profile_tables(a=a, b=b).collect()}
     assert prof == {"a": (2, ["x"]), "b": (1, ["m", "n"])}
+
+
+def test_summary_exports_come_back_exactly(spark, folder):
+    ids = [" m1", "m2 ", 'a"b', "c\\d", 'e\\"f', "g\nh", "i,j", "", None, "\\"]
+    df = spark.createDataFrame([(m, 1, 2, 3) for m in ids], "Merchant_id string, negative_count int, normal_count int, positive_count int")
+    for write, name, header in ((lambda d, p: csv_io.write_csv(d, p), "parts", False), (csv_io.write_single_csv, "single", True)):
+        write(df, os.path.join(folder, name))
+        back = csv_io.read_merchant_summary(spark, os.path.join(folder, name), header=header).collect()
+        assert sorted((r[0] is None, r[0] or "") for r in back) == sorted((m is None, m or "") for m in ids)
+        assert {tuple(r)[1:] for r in back} == {(1, 2, 3)}
+
+
+def test_jobs_read_a_log_from_csv_as_from_parquet(spark, folder):
+    from redeemkit.plans import online
+
+    rows = [("u1", "m1", "2", "c1", "0.9", "20210101", "20210102"), ("u2", "m1", "2", "c1", "0.9", "20210101", "null"), ("u3", "m2", "1", "null", "null", "null", "20210103"), ("u4", "m2", "2", "c2", "50:5", "20210101", "20210109")]
+    df = spark.createDataFrame(rows, ONLINE_SCHEMA)
+    df.write.parquet(os.path.join(folder, "a", "online_records.parquet"))
+    csv_io.write_single_csv(df, os.path.join(folder, "b", "online_records.csv"))
+    results = [sorted(map(tuple, online.coupon_usage_report(spark, os.path.join(folder, d)).collect())) for d in ("a", "b")]
+    assert results[0] == results[1] != []

@@ -57,3 +57,17 @@ def test_loose_int_matches_python_int(spark, texts):
     for t, r in zip(texts, rows):
         assert r["i"] == _py_int(t), t
         assert r["c"] == (_py_int(t) if t == t.strip() else None), t
+
+
+def test_numbers_end_where_the_text_ends_and_may_be_large(spark):
+    from redeemkit.functions import half_up_ratio, strict_count, valid_date
+    from redeemkit.operators.features import redemption_label
+
+    one = lambda c: spark.range(1).select(c.alias("x")).first()["x"]
+    assert [one(strict_count(F.lit(t))) for t in ("12", "12\n", "12\r", "+7")] == [12, None, None, 7]
+    assert one(valid_date(F.lit("20210101\n"))) is None
+    ratio = lambda n, d: one(half_up_ratio(F.lit(n), F.lit(d)))
+    assert ratio(6 * 10**14, 8 * 10**14) == 0.75 and ratio(10**18, 3 * 10**18) == 0.3333
+    assert str(ratio(-1, 100000)) == "0.0" and ratio(57, 800) == 0.0713 and ratio(1, 0) is None
+    dates = lambda gap: redemption_label(F.lit("12345678901234567890"), F.lit(str(12345678901234567890 + gap)))
+    assert [one(dates(g)) for g in (0, 5, 15, 16, -1)] == [1, 1, 1, 0, 0]

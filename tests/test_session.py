@@ -26,14 +26,3 @@ def test_drop_leaves_other_tables_alone(spark):
 
 def test_output_dirs_are_fresh(spark):
     assert session.output_dir(spark, "job") != session.output_dir(spark, "job")
-
-
-def test_spread_only_rebalances_small_narrow_scans(spark):
-    from redeemkit.sources.tables import spread
-
-    path = os.path.join(tempfile.mkdtemp(prefix="redeemkit-spread-"), "t")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    narrow = spark.read.parquet(path)
-    assert narrow.rdd.getNumPartitions() == 1
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(narrow, max_bytes=10).rdd.getNumPartitions() == 1

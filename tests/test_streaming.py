@@ -1,6 +1,7 @@
 """Streaming jobs over small landed files: restarts, redeliveries, replays and the keyed upsert."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -72,24 +73,6 @@ def test_feed_ingest_stream_survives_restart_and_redelivery(spark):
     assert feed_streams.read_ingested(spark, records).count() == want_records.count()
 
 
-def test_running_counts_and_summary_equal_the_batch_results(spark):
-    expected_df, tables = _feed_df(spark)
-    batch_records = feed_ops.ingest(expected_df)[0]
-    landing, out = Landing(), tempfile.mkdtemp(prefix="redeemkit-counts-")
-    counts, summary = os.path.join(out, "counts"), os.path.join(out, "summary")
-    for phase in (tables[:2], tables[2:]):
-        for t in phase:
-            landing.put(t)
-        for start, table, name in ((feed_streams.start_coupon_usage_counts, counts, "c"), (feed_streams.start_merchant_summary, summary, "s")):
-            start(spark, landing.dir, table, os.path.join(out, f"ckpt-{name}"), available_now=True).awaitTermination()
-    got = {r["Coupon_id"]: r["count"] for r in feed_streams.read_table(spark, counts).collect()}
-    want = {r["Coupon_id"]: r["count"] for r in usage.coupon_redemption_counts(batch_records).collect()}
-    assert got == want == {"c1": 2}
-    got_s = sorted(map(tuple, feed_streams.read_table(spark, summary).select("Merchant_id", "negative_count", "normal_count", "positive_count").collect()), key=str)
-    want_s = sorted(map(tuple, usage.merchant_summary(batch_records).collect()), key=str)
-    assert got_s == want_s
-
-
 def test_month_phase_stream_keeps_exact_counts_across_restarts(spark):
     rows = [("u", "m", c, None, None, None, d) for c in ("c1", "c2", "") for d in ("20210101", "20210115", "20210125", "2021013x", "null")]
     schema = ", ".join(f"{c} string" for c in OFFLINE_COLUMNS)
@@ -105,14 +88,43 @@ def test_month_phase_stream_keeps_exact_counts_across_restarts(spark):
     assert got == sorted(map(tuple, batch.collect()), key=str)
 
 
+def _current(spark, path):
+    return sorted(map(tuple, read_upserted(spark, path).select("k", "v").collect()), key=str)
+
+
 def test_upsert_replaces_by_key_including_null(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="redeemkit-upsert-"), "t")
     schema = "k string, v bigint"
-    upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), path, ["k"], buckets=4)
-    upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema), path, ["k"], buckets=4)
-    upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema), path, ["k"], buckets=4)
-    got = sorted(map(tuple, read_upserted(spark, path).select("k", "v").collect()), key=str)
-    assert got == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
+    upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), path, ["k"], 0)
+    upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema), path, ["k"], 1)
+    upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema), path, ["k"], 1)
+    assert _current(spark, path) == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
+
+
+def test_a_write_broken_off_and_replayed_loses_no_key(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="redeemkit-crash-"), "t")
+    batch = lambda b: spark.createDataFrame([(f"k{i}", b) for i in range(b, 20, b + 1)], "k string, v int")
+    want = {}
+    for b in range(5):
+        upsert(batch(b), path, ["k"], b, compact_every=2)
+        want |= {r["k"]: r["v"] for r in batch(b).collect()}
+        for folder in glob.glob(f"{path}/*/batch={b}"):
+            # As after a crash: the batch's folders stand there, but were never finished.
+            os.remove(f"{folder}/_SUCCESS")
+        upsert(batch(b), path, ["k"], b, compact_every=2)
+        assert dict(_current(spark, path)) == want
+
+
+def test_late_file_is_counted_and_late_redelivery_is_not(spark):
+    landing, out = Landing(), tempfile.mkdtemp(prefix="redeemkit-late-")
+    records, counts = os.path.join(out, "records"), os.path.join(out, "counts")
+    early = T1 - dt.timedelta(days=40)
+    # In turn: a file, one that arrived 40 days before it, and the first one again 60 days later.
+    for name, at, lines in (("online_20210101_00000.csv", T1, FILE_A), ("online_20201120_00001.csv", early, FILE_B), ("online_20210101_00000.csv", T1 + dt.timedelta(days=60), FILE_A)):
+        landing.put(_delivery(name, at, lines))
+        feed_streams.start_feed_ingest(spark, landing.dir, records, os.path.join(out, "rejects"), os.path.join(out, "ckpt-i"), available_now=True).awaitTermination()
+        feed_streams.start_coupon_usage_counts_from_records(spark, records, counts, os.path.join(out, "ckpt-c"), available_now=True).awaitTermination()
+    assert {r["Coupon_id"]: r["count"] for r in feed_streams.read_table(spark, counts).collect()} == {"c1": 2}
 
 
 def test_feed_ingest_stopped_mid_stream_resumes_exactly(spark):
