@@ -270,13 +270,13 @@ def judge(docs: DataFrame, rules: RuleList) -> DataFrame:
     base_failed: fewer than 10 words, or over a fifth of them in repeated 5-word windows.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return text_statistics(docs, F.col("text")).select(
-        "*", failed.alias("base_failed"), rules.fired().alias("rule"), (~failed & rules.keeps()).alias("kept")
-    )
+    # A filter on the verdict that the optimizer moved below the statistics would repeat
+    # them many times over.  It cannot move below a row number that the verdict refers to.
+    counted = text_statistics(docs, F.col("text")).withColumn("at", F.monotonically_increasing_id())
+    kept = ~failed & rules.keeps() & (F.col("at") >= 0)
+    return counted.select("row", *STATISTICS, failed.alias("base_failed"), rules.fired().alias("rule"), kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame, rules: RuleList) -> DataFrame:
     """The documents that pass the base checks and the rules, with their own columns only."""
-    # The row number keeps the optimizer from copying the whole computation into the filter.
-    judged = judge(docs, rules).withColumn("at", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("at") >= 0)).select("row.*")
+    return judge(docs, rules).where("kept").select("row.*")
