@@ -46,10 +46,11 @@ class WordPieces:
     """Encodes texts word by word; ``merge`` turns one pre-token, in byte letters, into ids.
 
     Ids are kept as little-endian unsigned 32-bit numbers, so that a text's are its words' joined.
+    Up to ``most_pieces`` pre-tokens and half as many words are remembered, some 120 MB.
     """
 
-    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], Iterable[int]], most_words: int = 800_000):
-        self._tokenizer, self._merge, self._most = tokenizer, merge, most_words
+    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], Iterable[int]], most_pieces: int = 400_000):
+        self._tokenizer, self._merge, self._most = tokenizer, merge, most_pieces
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
         self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
@@ -111,7 +112,7 @@ class WordPieces:
                 if ids is None:
                     ids = self._word(word)
                     if len(word) <= 64:
-                        if len(self._words) >= self._most:
+                        if len(self._words) >= self._most // 2:
                             self._words.clear()
                         self._words[word] = ids
                 found[k] = ids
