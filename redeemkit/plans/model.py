@@ -88,6 +88,35 @@ def model_validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row
 
 
+def redemption_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of receipt: how well a model of the receipts whose outcome was known by then ranks that month's.
+
+    A receipt's outcome is known once its redemption horizon has passed.  There is one fit
+    per calendar month that has earlier receipts to learn from.
+    """
+    rows = offline_log(spark, tables_dir).withColumn("day", valid_date(F.col("Date_received")))
+    inputs = ("Coupon_id", "day", *schemas.MODEL_INPUTS, "label")
+    written = session.materialize(training_rows(rows, "corrected").select(*inputs), "backtest_rows")
+    known = model.assemble_features(written)
+    first_days = [r[0] for r in written.select(F.trunc("day", "month").alias("first")).distinct().orderBy("first").collect()]
+    found = []
+    for first in first_days:
+        train = known.where(F.col("day") < F.date_sub(F.lit(first), features.HORIZON_DAYS))
+        n_train = train.count()
+        if not n_train:
+            continue
+        fitted = model.fit_redemption_model(train)
+        scored = model.score(fitted, known.where(F.trunc("day", "month") == F.lit(first)))
+        scored = scored.select("Coupon_id", "label", "prediction", model.positive_probability().alias("score"))
+        positives, negatives = metrics.class_counts(scored)
+        auc = metrics.area_under_roc(scored, raw="score") if positives and negatives else None
+        accuracy = metrics.accuracy_report(scored).first()["accuracy"]
+        found.append((f"{first:%Y-%m}", n_train, positives + negatives, positives, auc, metrics.mean_group_auc(scored, "Coupon_id"), accuracy))
+    session.drop_written(written)
+    columns = "month string, train_rows long, validation_rows long, positives long, auc double, coupon_auc double, accuracy double"
+    return spark.createDataFrame(found, columns)
+
+
 def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
     """Filled, assembled test receipts."""
     return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir), False, mode)))

@@ -24,12 +24,12 @@ def read_typed_csv(
 ) -> DataFrame:
     """A CSV read with a fixed schema bound to the fields by position.
 
-    With ``keep_empty_strings`` values come back exactly as the writers here wrote them:
-    a quoted empty field reads as '' rather than NULL, and a value may hold line breaks.
-    Files are then read whole, each by one task.
+    Values come back as the writers here wrote them, line breaks included.  A file is
+    therefore read by one task, so a large table should be a folder of several files.  With
+    ``keep_empty_strings`` a quoted empty field reads as '' rather than NULL.
     """
-    options = {"nullValue": EXACT_NULL_TOKEN, "multiLine": True} if keep_empty_strings else {}
-    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, escape='"', **options)
+    options = {"nullValue": EXACT_NULL_TOKEN} if keep_empty_strings else {}
+    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, escape='"', multiLine=True, **options)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
