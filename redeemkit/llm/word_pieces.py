@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -38,8 +39,8 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-def pack_ids(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<u4").tobytes()
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordPieces:
@@ -49,7 +50,7 @@ class WordPieces:
     Up to ``most_pieces`` pre-tokens and half as many words are remembered, some 120 MB.
     """
 
-    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], Iterable[int]], most_pieces: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, merge: Callable[[str], Sequence[int]], most_pieces: int = 400_000):
         self._tokenizer, self._merge, self._most = tokenizer, merge, most_pieces
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
@@ -75,10 +76,13 @@ class WordPieces:
 
     def _word(self, word: str) -> bytes:
         # Most words are letters alone or end in one sign; they need no pattern.
-        if word.isascii() and word.isprintable():
+        if word.isprintable() and (word.isascii() or max(word) < "Ā"):
             body, last = (word, "") if word[-1].isalnum() else (word[:-1], word[-1])
             if body.isalpha():
-                return self._piece(body.lower()) + (self._piece(last) if last else b"")
+                body = body.lower()
+                if not word.isascii():
+                    body, last = body.translate(self._latin), last.translate(self._latin)
+                return self._piece(body) + (self._piece(last) if last else b"")
         ids, at = b"", 0
         for m in self._specials.finditer(word):
             ids += self._plain(word[at : m.start()]) + pack_ids([self._special[m.group()]])
