@@ -1,9 +1,12 @@
-"""Secrets in text: long character runs, told from look-alikes by a random forest.
-
-Candidates are all runs of 16 or more letters, digits and ``+/_.-``.  Most are long
-words, addresses, paths, numbers or checksums.  The forest judges each by its length,
-how often kinds of characters change, how much of it dictionary words cover, whether it
-is part of a path or address, and the words around it.  It is trained on labelled
+"""Secrets in text: keys and passwords, told from look-alikes by a random forest.
+
+Candidates are all runs of 16 or more letters, digits and ``+/_.-``, the values assigned
+to words such as ``password`` at any length and with any signs, passwords in addresses,
+known forms of keys, and private key blocks.  Values without quotes end at white space.
+Most candidates are long words, addresses, paths, numbers, checksums or code.  The forest
+judges each by its length, how often kinds of characters change, how much of it dictionary
+words cover, its form, whether it is part of a path or address, and the words around it.
+Hexadecimal runs count as checksums unless a key word is near.  It is trained on labelled
 findings: by default on ``example_findings``, to which a table of reviewed ones can be added.
 """
 
@@ -26,9 +29,33 @@ from pyspark.sql import functions as F
 from redeemkit.llm.word_pieces import tokenizer_path
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
-_KEYS = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|auth)")
-_OTHER = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|revision|build|order|phone|card|file|path|see|version)")
+_PASSWORD = r"passwor[dt]|passwd|passphrase|(?<![a-z])pass(?![a-z])|pwd|kennwort|contraseña|mot de passe"
+_KEY = rf"(?:{_PASSWORD}|token(?!i[sz])|secret(?!ar)|(?:api|access|private|account|signing|encryption).?key|credential|bearer|auth(?!or(?!i[sz])))"
+_KEYS = re.compile(f"(?i){_KEY}")
+_OTHER = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|revision|build|order|phone|card|file|path|see|version|base64)")
+#: A key word, the rest of its name, and what assigns a value to it; also ``--password value`` and ``Bearer value``.
+_ASSIGNS = (
+    rf"(?:{_KEY}[\w.\-]{{0,40}}[\"'`\\\])]{{0,3}}[ \t]{{0,20}}(?::[ \t]?[\w.\[\]|]{{1,30}}[ \t]=[ \t]|:=|=>|={{2,3}}(?=[ \t]*[\"'`])|=(?!=)|:|>)[ \t]{{0,20}}(?:(?:basic|bearer|token)[ \t]+)?"
+    rf"|(?<![\w\-])--(?:\w[\w\-]{{0,40}})??{_KEY}[\w\-]{{0,40}}[ \t]+|\bbearer[ \t]+)"
+)
+_QUOTED = r"(?P<quote>[\"'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)"
+_BARE = r"[\\\"'`]{0,6}(?P<bare>(?:(?![;&,][\"']?\w+[\"']?[=:]|</)\S)+(?<![.,;:)\]}>\"'`\\]))"
+_ASSIGNED = re.compile(f"(?i){_ASSIGNS}(?:{_QUOTED}|{_BARE})")
+_ASSIGNS_HERE = re.compile(rf"(?i){_ASSIGNS}[\\\"'`]{{0,6}}\Z")
+#: Part of each key word, in small letters: texts with none of them assign nothing to a key word.
+_HINTS = ("pass", "pwd", "kennwort", "contrase", "token", "secret", "key", "credential", "bearer", "auth")
+_IN_ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*)-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*-----")
+_KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{30,}|github_pat_\w{20,}|glpat-[\w\-]{20,}|xox[abeoprs]-[\w\-]{11,}"
+    r"|sk-[\w\-]{20,}|[rs]k_(?:live|test)_\w{16,}|AIza[\w\-]{35}|npm_[A-Za-z0-9]{36}|SG\.[\w\-]{16,}\.[\w\-]{16,}|eyJ[\w\-]{8,}\.eyJ[\w\-]{8,}\.[\w\-]*)"
+    r"|-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
+)
+#: Values that only name, describe or hide a secret; the second kind only without quotes.
+_STANDS_IN = re.compile(r"\$\{.*|\$[A-Z_]+|\$\(.*|\{.*|<.*|%[\w(].*|\[.*|[*.x•_\-]+|(?i:none|null|nil|undefined|true|false|yes|no|required|optional|string|redacted|hidden)")
+_CODE = re.compile(r"[A-Za-z_][\w.]*[(\[].*|(?:self|this|os|process|config|settings|args|request|env)\..*|str|int|bytes|bool|&?\w+::.*", re.S)
 _KINDS = str.maketrans({**dict.fromkeys(string.ascii_lowercase, "a"), **dict.fromkeys(string.ascii_uppercase, "A"), **dict.fromkeys(string.digits, "0"), **dict.fromkeys("+/_=.-", ".")})
+_HEX = frozenset("0123456789abcdefABCDEF-")
 MARK = "[secret]"
 
 
@@ -60,11 +87,16 @@ def _covered(value: str, words: frozenset[str]) -> float:
 
 def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[float, ...]:
     """What the forest sees of the candidate ``text[start:end]``."""
+    named = text[max(0, start - 160) : start].rsplit("\n", 1)[-1]
+    key = _ASSIGNS_HERE.search(named)
+    password = key and re.search(_PASSWORD, key[0], re.I)
     value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 2]
     kinds = value.translate(_KINDS)
     n = len(value)
     changes = sum(map(str.__ne__, kinds, kinds[1:]))
     near = before.rsplit("\n", 1)[-1]
+    quoted = before[-1:] in ("'", '"', "`") and after[:1] in ("'", '"', "`", "\\")
+    in_address = after[:1] == "@" and _IN_ADDRESS.search(text, max(0, start - 160), end + 1) is not None
     return (
         min(n, 200),
         changes / n,
@@ -78,17 +110,50 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
         _KEYS.search(near) is not None or _KEYS.search(value[:24]) is not None,
         _OTHER.search(near) is not None,
         re.search(r"[=:]\s*[\"'`]?$", before) is not None,
-        before[-1:] in ("'", '"', "`") and after[:1] in ("'", '"', "`"),
+        quoted,
+        2 if password or in_address else 1 if key else 0,
+        _KNOWN.search(value) is not None,
+        _STANDS_IN.fullmatch(value) is not None or (not quoted and _CODE.fullmatch(value) is not None),
+        value.isalpha() and (n < 4 or value.lower() in words),
+        re.search(r":[ \t]+$", before) is not None and after[:1] == " ",
+        set(value) <= _HEX,
     )
 
 
-def example_findings(n: int = 6000, seed: int = 7) -> list[Finding]:
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(start, end) of all that may be a secret, in order; some lie within others."""
+    blocks = [m for m in _BLOCK.finditer(text)] if "-----BEGIN " in text else []
+    found = {m.span() for m in blocks if "PRIVATE KEY" in m[1]}
+    runs, at = [], 0
+    for start, end in [m.span() for m in blocks] + [(len(text), 0)]:
+        runs += CANDIDATE.finditer(text, at, start)
+        at = end
+    for run in runs:
+        found.add(run.span())
+        found.update(m.span() for m in _KNOWN.finditer(text, *run.span()))
+    if "://" in text:
+        found.update(m.span(1) for m in _IN_ADDRESS.finditer(text))
+    low = text.lower()
+    if any(hint in low for hint in _HINTS):
+        found.update(m.span(m.lastgroup) for m in _ASSIGNED.finditer(text))
+    return sorted(found)
+
+
+def example_findings(n: int = 12_000, seed: int = 7) -> list[Finding]:
     """Labelled findings made up for training: random secrets and usual look-alikes, in usual places."""
     rng = random.Random(seed)
     pick = lambda chars, a, b: "".join(rng.choices(chars, k=rng.randint(a, b)))
     word = lambda a=2, b=4: "".join(rng.choice(("the", "an", "er", "tion", "ou", "re", "ble", "in", "ment", "st", "ver", "ich", "eau", "cion", "ado")) for _ in range(rng.randint(a, b)))
     hexa, mixed = "0123456789abcdef", string.ascii_letters + string.digits
     random_value = lambda: rng.choice((lambda: pick(hexa, 32, 32), lambda: pick(hexa, 40, 40), lambda: pick(hexa, 64, 64), lambda: pick(mixed, 20, 64), lambda: pick(mixed + "+/", 24, 88), lambda: f"{word(1, 1)}_{pick(mixed, 24, 40)}"))()
+    common = ("correct", "horse", "dragon", "summer", "monkey", "winter", "secret", "welcome", "garden", "silver", "master", "orange")
+    chosen = lambda: rng.choice((lambda: rng.choice(common) + rng.choice(common), lambda: rng.choice(common), lambda: rng.choice(common).capitalize() + pick(string.digits, 1, 4) + pick("!?#$%&*@", 0, 2), lambda: pick(mixed + "!?#$%&*@+-_^~", 5, 15), lambda: pick(string.digits, 4, 10), lambda: word(2, 4) + pick(string.digits + "!?", 0, 3)))()
+    short_key = lambda: pick(mixed, 6, 15) + pick(string.digits, 1, 2)
+    known = lambda: rng.choice((lambda: "AKIA" + pick(string.ascii_uppercase + string.digits, 16, 16), lambda: "ghp_" + pick(mixed, 36, 36), lambda: "sk_live_" + pick(mixed, 24, 32), lambda: "xoxb-" + pick(string.digits, 11, 12) + "-" + pick(mixed, 24, 24), lambda: "AIza" + pick(mixed + "-_", 35, 35), lambda: f"eyJ{pick(mixed, 20, 40)}.eyJ{pick(mixed, 40, 90)}.{pick(mixed + '-_', 43, 43)}", lambda: "-----BEGIN PRIVATE KEY-----\n" + "\n".join(pick(mixed + "+/", 64, 64) for _ in range(rng.randint(2, 20))) + "\n-----END PRIVATE KEY-----"))()
+    alone = lambda: rng.choice((known, known, lambda: pick(mixed, 24, 64), lambda: pick(mixed + "+/", 40, 88), lambda: pick(mixed + "+/", 64, 64)))()
+    stand_ins = ("None", "null", "true", "false", "${SECRET}", "$TOKEN", "<your-key>", "********", "xxxxxxxx", "os.environ['KEY']", "get_value()", "self.value", "str", "required", "{{ value }}", "config.value")
+    passwords = ("password", "db_password", "PASSWORD", "Password", "passwd", "pwd", "DB_PASS", "passphrase")
+    assigns = (' = "%s"', "='%s'", ": %s\n", '": "%s"', "=%s", " = %s", ": %s")
     keys = ("token", "secret", "password", "api_key", "access_key", "auth", "bearer", "private-key", "credential", "Token", "SECRET")
     others = ("commit", "sha1", "md5", "checksum", "digest", "uuid", "revision", "build", "file", "path", "order", "")
     signs = (' = "%s"', "='%s'", ": %s", '": "%s"', "=%s", " %s")
@@ -101,21 +166,41 @@ def example_findings(n: int = 6000, seed: int = 7) -> list[Finding]:
         lambda: f"www.{word()}.example.{rng.choice(('com', 'net', 'org'))}/{word()}/{rng.randint(1, 9999)}",
         lambda: "-".join(word() for _ in range(rng.randint(3, 6))),
         lambda: rng.choice("x0-=._") * rng.randint(16, 60),
+        lambda: "".join(word(2, 3).capitalize() for _ in range(rng.randint(3, 6))),
+        lambda: "_".join(word() for _ in range(rng.randint(3, 6))),
         lambda: f"{word()}-{rng.randint(1, 9)}.{rng.randint(0, 20)}.{rng.randint(0, 20)}-{word()}",
     )
     found = []
     while len(found) < n:
-        secret = len(found) % 2
-        if secret or rng.random() < 0.25:
-            place = rng.choice(keys if secret else others) + rng.choice(signs)
-            value = random_value()
+        secret, kind = len(found) % 2, rng.random()
+        if secret and kind < 0.3:
+            place, value = rng.choice((*(rng.choice(passwords) + a for a in assigns), "--password %s", "<password>%s</password>")), chosen()
+        elif secret and kind < 0.4:
+            place, value = rng.choice((*(rng.choice(keys) + a for a in assigns), "--token %s", "Authorization: Bearer %s")), short_key()
+        elif secret and kind < 0.45:
+            place, value = f"{word(1, 2)}://{word(1, 2)}:%s@{word(1, 2)}.example.com/{word()}", pick(mixed + "!#$%&*", 6, 20)
+        elif secret and kind < 0.7:
+            place, value = rng.choice(("%s", "%s", '"%s"', "(%s)", f"{word()}: %s", f"{word()} = %s")), alone()
+        elif not secret and kind < 0.15:
+            place, value = rng.choice(keys + passwords) + rng.choice(assigns[2:]), rng.choice(stand_ins)
+        elif not secret and kind < 0.25:
+            place, value = rng.choice(keys + passwords) + ": %s " + word(), rng.choice(("the", "is", "you", "must", "please", "enter", "your", "this", "with", "when", "never", "some"))
+        elif not secret and kind < 0.3:
+            place, value = rng.choice(("tokens", "max_tokens", "token_count", "auth")) + rng.choice(assigns), pick(string.digits, 1, 5)
+        elif secret or kind < 0.5:
+            place, value = rng.choice(keys if secret else others[:-1]) + rng.choice(signs), random_value()
+        elif kind < 0.55:
+            place, value = rng.choice(("%s", '"%s"', "(%s)", " = %s")), pick(hexa, 32, 64)
         else:
             place, value = rng.choice(("%s", "%s", "%s", '"%s"', f"{rng.choice(others)} %s", f"{rng.choice(keys)} %s")), rng.choice(harmless)()
         left = " ".join(word() for _ in range(rng.randint(0, 6))) + " "
-        text = left + place % value + rng.choice((" ", ". ", "\n", "")) + word()
-        m = CANDIDATE.search(text, len(left))
-        if m:
-            found.append(Finding(text, m.start(), m.end() - m.start(), secret))
+        if secret and not 0.45 <= kind < 0.7 and rng.random() < 0.2:
+            left = f"{rng.choice(others)} {left}"
+        text = left + place % value + rng.choice((" " + word(), ". " + word(), "\n" + word(), ""))
+        at = len(left) + place.index("%s")
+        span = max((s for s in candidates(text) if s[0] < at + len(value) and s[1] > at), key=lambda s: s[1] - s[0], default=None)
+        if span:
+            found.append(Finding(text, span[0], span[1] - span[0], secret))
     return found
 
 
@@ -185,12 +270,19 @@ def train(reviewed: DataFrame | None = None, path: str | None = None, max_rows:
 
 
 def secrets_in(texts: Sequence[str | None], forest: Forest, words: frozenset[str], threshold: float) -> Iterator[list[tuple[int, int, float]]]:
-    """(start, end, probability) of the secrets in each text."""
-    spans = [[(m.start(), m.end()) for m in CANDIDATE.finditer(t or "")] for t in texts]
+    """(start, end, probability) of the secrets in each text; those that overlap count as one."""
+    spans = [candidates(t or "") for t in texts]
     x = np.array([describe(t, a, b, words) for t, found in zip(texts, spans) for a, b in found], float)
     p = iter(forest.probability(x).tolist() if len(x) else ())
     for found in spans:
-        yield [(a, b, q) for (a, b), q in zip(found, p) if q >= threshold] if found else []
+        secrets: list[tuple[int, int, float]] = []
+        for (a, b), q in zip(found, p) if found else ():
+            if q >= threshold and secrets and a < secrets[-1][1]:
+                a, end, most = secrets.pop()
+                b, q = max(b, end), max(q, most)
+            if q >= threshold:
+                secrets.append((a, b, q))
+        yield secrets
 
 
 def find_secrets(docs: DataFrame, forest: Forest, path: str | None = None, threshold: float = 0.5) -> DataFrame:
