@@ -2,7 +2,8 @@
 
 Candidates are all runs of 16 or more letters, digits and ``+/_.-``, the values assigned
 to words such as ``password`` at any length and with any signs, passwords in addresses,
-known forms of keys, and private key blocks.  Values without quotes end at white space.
+known forms of keys, private key blocks, and the parts of runs between ``/``, ``.``, ``-``
+and ``_``, so that a key at the end of a long address is judged by itself.  Values without quotes end at white space.
 Most candidates are long words, addresses, paths, numbers, checksums or code.  The forest
 judges each by its length, how often kinds of characters change, how much of it dictionary
 words cover, its form, whether it is part of a path or address, and the words around it.
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 from redeemkit.llm.word_pieces import tokenizer_path
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
+_PARTS = (re.compile(r"[A-Za-z0-9+_\-]{16,}={0,2}"), re.compile(r"[A-Za-z0-9+]{16,}={0,2}"))
+_JOINED = re.compile(r"[A-Za-z0-9+/_.\-]*\Z")
 _PASSWORD = r"passwor[dt]|passwd|passphrase|(?<![a-z])pass(?![a-z])|pwd|kennwort|contraseña|mot de passe"
 _KEY = rf"(?:{_PASSWORD}|token(?!i[sz])|secret(?!ar)|(?:api|access|private|account|signing|encryption).?key|credential|bearer|auth(?!or(?!i[sz])))"
 _KEYS = re.compile(f"(?i){_KEY}")
-_OTHER = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|revision|build|order|phone|card|file|path|see|version|base64)")
+_OTHER = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|revision|build|order|phone|card|file|path|see|version|base64|integrity)")
 #: A key word, the rest of its name, and what assigns a value to it; also ``--password value`` and ``Bearer value``.
 _ASSIGNS = (
     rf"(?:{_KEY}[\w.\-]{{0,40}}[\"'`\\\])]{{0,3}}[ \t]{{0,20}}(?::[ \t]?[\w.\[\]|]{{1,30}}[ \t]=[ \t]|:=|=>|={{2,3}}(?=[ \t]*[\"'`])|=(?!=)|:|>)[ \t]{{0,20}}(?:(?:basic|bearer|token)[ \t]+)?"
@@ -96,6 +99,7 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
     changes = sum(map(str.__ne__, kinds, kinds[1:]))
     near = before.rsplit("\n", 1)[-1]
     quoted = before[-1:] in ("'", '"', "`") and after[:1] in ("'", '"', "`", "\\")
+    joined = _JOINED.search(before)[0]
     in_address = after[:1] == "@" and _IN_ADDRESS.search(text, max(0, start - 160), end + 1) is not None
     return (
         min(n, 200),
@@ -104,11 +108,11 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
         kinds.count("A") / n,
         kinds.count(".") / n,
         len(set(value)) / min(n, 64),
-        _covered(value[:400], words),
+        _covered(value, words),
         value.count("/") + value.count("."),
         before[-1:] in ("/", "@", "~", "\\") or after[:1] in ("@", "\\"),
         _KEYS.search(near) is not None or _KEYS.search(value[:24]) is not None,
-        _OTHER.search(near) is not None,
+        _OTHER.search(near) is not None or re.match(r"(?i)(sha-?\d+|md5)[\-_]", value) is not None,
         re.search(r"[=:]\s*[\"'`]?$", before) is not None,
         quoted,
         2 if password or in_address else 1 if key else 0,
@@ -117,6 +121,7 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
         value.isalpha() and (n < 4 or value.lower() in words),
         re.search(r":[ \t]+$", before) is not None and after[:1] == " ",
         set(value) <= _HEX,
+        _covered(joined, words) if joined else -1,
     )
 
 
@@ -130,7 +135,8 @@ def candidates(text: str) -> list[tuple[int, int]]:
         at = end
     for run in runs:
         found.add(run.span())
-        found.update(m.span() for m in _KNOWN.finditer(text, *run.span()))
+        for form in (_KNOWN, *_PARTS):
+            found.update(m.span() for m in form.finditer(text, *run.span()))
     if "://" in text:
         found.update(m.span(1) for m in _IN_ADDRESS.finditer(text))
     low = text.lower()
@@ -181,6 +187,8 @@ def example_findings(n: int = 12_000, seed: int = 7) -> list[Finding]:
             place, value = f"{word(1, 2)}://{word(1, 2)}:%s@{word(1, 2)}.example.com/{word()}", pick(mixed + "!#$%&*", 6, 20)
         elif secret and kind < 0.7:
             place, value = rng.choice(("%s", "%s", '"%s"', "(%s)", f"{word()}: %s", f"{word()} = %s")), alone()
+        elif secret and kind < 0.75:
+            place, value = "/".join(word() for _ in range(rng.randint(3, 30))) + rng.choice("/-_.") + "%s", pick(mixed, 24, 64)
         elif not secret and kind < 0.15:
             place, value = rng.choice(keys + passwords) + rng.choice(assigns[2:]), rng.choice(stand_ins)
         elif not secret and kind < 0.25:
@@ -194,14 +202,19 @@ def example_findings(n: int = 12_000, seed: int = 7) -> list[Finding]:
         else:
             place, value = rng.choice(("%s", "%s", "%s", '"%s"', f"{rng.choice(others)} %s", f"{rng.choice(keys)} %s")), rng.choice(harmless)()
         left = " ".join(word() for _ in range(rng.randint(0, 6))) + " "
-        if secret and not 0.45 <= kind < 0.7 and rng.random() < 0.2:
+        if secret and not 0.45 <= kind < 0.75 and rng.random() < 0.2:
             left = f"{rng.choice(others)} {left}"
         text = left + place % value + rng.choice((" " + word(), ". " + word(), "\n" + word(), ""))
         at = len(left) + place.index("%s")
-        span = max((s for s in candidates(text) if s[0] < at + len(value) and s[1] > at), key=lambda s: s[1] - s[0], default=None)
-        if span:
+        spans = [s for s in candidates(text) if s[0] < at + len(value) and s[1] > at]
+        if spans:
+            whole = (at, at + len(value))
+            span = rng.choice(spans) if not secret else whole if whole in spans else max(spans, key=lambda s: s[1] - s[0])
             found.append(Finding(text, span[0], span[1] - span[0], secret))
-    return found
+            if secret and 0.7 <= kind < 0.75 and span == whole:  # the key is the secret, not its address
+                a, b = max(spans, key=lambda s: s[1] - s[0])
+                found.append(Finding(text, a, b - a, 0))
+    return found[:n]
 
 
 @dataclass(frozen=True)
