@@ -19,17 +19,39 @@ EXACT_NULL_TOKEN = "\u0001"
 _EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
+def has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Whether a value of the CSV under ``path`` may hold a line break; one parallel pass over its lines.
+
+    A line break inside a quoted value leaves an odd number of quotes on its line.  A carriage
+    return anywhere but at the end of a line counts as a line break too.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = (quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r") | line.endswith("\r\r")
+    return bool(spark.read.text(path, lineSep="\n").agg(F.bool_or(broken)).first()[0])
+
+
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: StructType, header: bool = True, keep_empty_strings: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: bool = True,
+    keep_empty_strings: bool = False,
+    multi_line: bool | None = None,
+    **options: str,
 ) -> DataFrame:
     """A CSV read with a fixed schema bound to the fields by position.
 
-    Values come back as the writers here wrote them, line breaks included.  A file is
-    therefore read by one task, so a large table should be a folder of several files.  With
+    Values come back as the writers here wrote them, line breaks included.  Only files without
+    line breaks in their values can be split, so that many tasks read one file.  ``multi_line``
+    says whether there are any; by default a first pass over the lines finds out.  With
     ``keep_empty_strings`` a quoted empty field reads as '' rather than NULL.
     """
-    options = {"nullValue": EXACT_NULL_TOKEN} if keep_empty_strings else {}
-    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, escape='"', multiLine=True, **options)
+    if keep_empty_strings:
+        options["nullValue"] = EXACT_NULL_TOKEN
+    if multi_line is None:
+        multi_line = has_line_breaks_in_values(spark, path)
+    return spark.read.csv(path, schema=schema, header=header, enforceSchema=True, escape='"', multiLine=multi_line, **options)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -42,9 +64,10 @@ def read_merchant_summary(spark: SparkSession, path: str, header: bool = False)
 
     The merchant job writes the summary without a header, so the default reads
     every line as data and keeps the first merchant.  A NULL Merchant_id and an
-    empty one come back apart.
+    empty one come back apart.  Lines end as Spark writes them: without a header,
+    a carriage return in the first ID would otherwise be taken for the line's end.
     """
-    return read_typed_csv(spark, path, schemas.SUMMARY_SCHEMA, header=header, keep_empty_strings=True)
+    return read_typed_csv(spark, path, schemas.SUMMARY_SCHEMA, header=header, keep_empty_strings=True, lineSep="\n")
 
 
 def write_count_lines(df: DataFrame, path: str, key: str, count: str) -> None:

@@ -25,7 +25,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The stored table ``name``.
 
     A coupon log may also be a headed CSV file or folder ``<name>.csv``; it is read
-    where there is no Parquet table, its text columns bound by position.
+    where there is no Parquet table, its text columns bound by position.  Many tasks share a
+    large file unless its values hold line breaks.
     """
     path = table_path(tables_dir, name)
     csv = path.removesuffix(".parquet") + ".csv"

@@ -92,6 +92,35 @@ def test_summary_exports_come_back_exactly(spark, folder):
         assert {tuple(r)[1:] for r in back} == {(1, 2, 3)}
 
 
+@pytest.mark.parametrize("first", ["m\r1", "m\r\n1", "\r", "m\n1", 'm"\r'])
+def test_summary_whose_first_id_holds_a_line_break(spark, folder, first):
+    ids = [first, "m2", "m3"]
+    df = spark.createDataFrame([(m, 1, 2, 3) for m in ids], "Merchant_id string, negative_count int, normal_count int, positive_count int")
+    csv_io.write_csv(df.coalesce(1), os.path.join(folder, "summary"))
+    back = csv_io.read_merchant_summary(spark, os.path.join(folder, "summary")).collect()
+    assert [tuple(r) for r in back] == [(m, 1, 2, 3) for m in ids]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, folder, line_end):
+    path = os.path.join(folder, "online_records.csv")
+    rows = [f'{i},2,0,"a,""{i}""",,20210101,null' for i in range(20000)]
+    with open(path, "w", newline="") as f:
+        f.write(line_end.join(["a,b,c,d,e,f,g", *rows, ""]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = csv_io.read_typed_csv(spark, path, ONLINE_SCHEMA)
+        assert df.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, df.collect())) == sorted((str(i), "2", "0", f'a,"{i}"', None, "20210101", "null") for i in range(20000))
+        with open(path, "a", newline="") as f:
+            f.write(f'x,2,0,"a{line_end}b",,20210101,null{line_end}')
+        df = csv_io.read_typed_csv(spark, path, ONLINE_SCHEMA)
+        assert df.count() == 20001 and df.where("User_id = 'x'").first()["Coupon_id"].split() == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_jobs_read_a_log_from_csv_as_from_parquet(spark, folder):
     from redeemkit.plans import online
 
