@@ -41,17 +41,21 @@ def area_under_roc(scored: DataFrame, label: str = "label", raw: str = "rawPredi
     return float(evaluator.evaluate(scored.withColumn(label, F.col(label).cast("double"))))
 
 
-def mean_group_auc(scored: DataFrame, group: str, label: str = "label", score: str = "score") -> float | None:
-    """The plain mean of the ROC AUCs within each ``group`` that has both labels; None without any.
+def group_auc(scored: DataFrame, *groups: str, label: str = "label", score: str = "score") -> DataFrame:
+    """The exact ROC AUC within each of the ``groups``, ties counted one half; NULL where a label is absent.
 
     Rows are first counted per distinct score, so a large group costs one row per score.
     """
-    counts = scored.groupBy(group, score).agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"))
-    lower = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    counts = scored.groupBy(*groups, score).agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"))
+    lower = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("n").over(lower), F.lit(0))
-    won = counts.select(group, "p", "n", (F.col("p") * (below + F.col("n") / 2)).alias("won"))
-    per_group = won.groupBy(group).agg(F.try_divide(F.sum("won"), F.sum("p").cast("double") * F.sum("n")).alias("auc"))
-    return per_group.agg(F.avg("auc")).first()[0]
+    won = counts.select(*groups, "p", "n", (F.col("p") * (below + F.col("n") / 2)).alias("won"))
+    return won.groupBy(*groups).agg(F.try_divide(F.sum("won"), F.sum("p").cast("double") * F.sum("n")).alias("auc"))
+
+
+def mean_group_auc(scored: DataFrame, group: str, label: str = "label", score: str = "score") -> float | None:
+    """The plain mean of the ROC AUCs within each ``group`` that has both labels; None without any."""
+    return group_auc(scored, group, label=label, score=score).agg(F.avg("auc")).first()[0]
 
 
 def auc_report(scored: DataFrame, label: str = "label", raw: str = "rawPrediction", bins: int = 0) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit import schemas, session
@@ -92,29 +94,42 @@ def redemption_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of receipt: how well a model of the receipts whose outcome was known by then ranks that month's.
 
     A receipt's outcome is known once its redemption horizon has passed.  There is one fit
-    per calendar month that has earlier receipts to learn from.
+    per calendar month that has earlier receipts to learn from; all months are then scored
+    and measured in one pass, each receipt by its own month's coefficients.
     """
     rows = offline_log(spark, tables_dir).withColumn("day", valid_date(F.col("Date_received")))
     inputs = ("Coupon_id", "day", *schemas.MODEL_INPUTS, "label")
     written = session.materialize(training_rows(rows, "corrected").select(*inputs), "backtest_rows")
     known = model.assemble_features(written)
-    first_days = [r[0] for r in written.select(F.trunc("day", "month").alias("first")).distinct().orderBy("first").collect()]
-    found = []
-    for first in first_days:
-        train = known.where(F.col("day") < F.date_sub(F.lit(first), features.HORIZON_DAYS))
-        n_train = train.count()
-        if not n_train:
-            continue
-        fitted = model.fit_redemption_model(train)
-        scored = model.score(fitted, known.where(F.trunc("day", "month") == F.lit(first)))
-        scored = scored.select("Coupon_id", "label", "prediction", model.positive_probability().alias("score"))
-        positives, negatives = metrics.class_counts(scored)
-        auc = metrics.area_under_roc(scored, raw="score") if positives and negatives else None
-        accuracy = metrics.accuracy_report(scored).first()["accuracy"]
-        found.append((f"{first:%Y-%m}", n_train, positives + negatives, positives, auc, metrics.mean_group_auc(scored, "Coupon_id"), accuracy))
+    per_day = {r["day"]: r["count"] for r in written.groupBy("day").count().collect()}
+    fits = []
+    for first in sorted({day.replace(day=1) for day in per_day}):
+        learnt_until = first - timedelta(days=features.HORIZON_DAYS)
+        n_train = sum(n for day, n in per_day.items() if day < learnt_until)
+        if n_train:
+            fitted = model.fit_redemption_model(known.where(F.col("day") < F.lit(learnt_until)))
+            fits.append((f"{first:%Y-%m}", n_train, float(fitted.intercept), fitted.coefficients.toArray().tolist()))
+    found = _backtest_months(written, spark.createDataFrame(fits, "receipt_month string, train_rows long, intercept double, weights array<double>"))
+    result = spark.createDataFrame(found.collect(), found.schema)
     session.drop_written(written)
-    columns = "month string, train_rows long, validation_rows long, positives long, auc double, coupon_auc double, accuracy double"
-    return spark.createDataFrame(found, columns)
+    return result
+
+
+def _backtest_months(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """One row per month of ``fits``: how its coefficients rank and classify that month's ``rows``."""
+    terms = [F.col(name).cast("double") * F.get("weights", F.lit(k)) for k, name in enumerate(schemas.MODEL_INPUTS)]
+    probability = 1 / (1 + F.exp(-(reduce(Column.__add__, terms) + F.col("intercept"))))
+    scored = rows.withColumn("receipt_month", F.date_format("day", "yyyy-MM")).join(F.broadcast(fits), "receipt_month")
+    # Rounded, so that receipts of equal probability tie whatever the last bit of their sums.
+    scored = scored.select(F.col("receipt_month").alias("month"), "Coupon_id", "label", F.round(probability, 12).alias("score"))
+    counts = scored.groupBy("month").agg(
+        F.count("*").alias("validation_rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("int")).alias("accuracy"),
+    )
+    coupon_auc = metrics.group_auc(scored, "month", "Coupon_id").groupBy("month").agg(F.avg("auc").alias("coupon_auc"))
+    joined = fits.withColumnRenamed("receipt_month", "month").join(counts, "month").join(metrics.group_auc(scored, "month"), "month").join(coupon_auc, "month")
+    return joined.select("month", "train_rows", "validation_rows", "positives", "auc", "coupon_auc", "accuracy").orderBy("month")
 
 
 def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
