@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from redeemkit.llm.word_pieces import library_pieces, tokenizer_path
 from redeemkit.session import materialize
 
-#: Plans of up to this many rows (some 10 MB) are sent to every executor; larger ones are joined by shuffling.
-BROADCAST_ROWS = 200_000
 _PLAN = "length int, from_rank long, to_rank long, first_sequence long, each int, first_offset int"
 
 
@@ -99,9 +97,8 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, path: str | None = Non
     per_task = materialize(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = plan_slots(counts, capacity)
-    plan = docs.sparkSession.createDataFrame(slots, _PLAN)
-    if len(slots) <= BROADCAST_ROWS:
-        plan = F.broadcast(plan)
+    # The plan grows with the number of different lengths and rooms, each at most ``capacity``, not with the pieces.
+    plan = F.broadcast(docs.sparkSession.createDataFrame(slots, _PLAN))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["task", "length"]).withColumn("rank", F.col("before") + F.col("place"))

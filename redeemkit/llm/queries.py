@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemkit.llm import bpe_stream, inner_product, line_crf, packing, secret_scan, simhash, url_filter, warc
+from redeemkit.llm import bpe_stream, inner_product, lexical_search, line_crf, packing, piece_merges, secret_scan, simhash, url_filter, warc
 from redeemkit.llm import quality_rules as rules
 from redeemkit.session import materialize, output_dir
 from redeemkit.sources.tables import load_table
@@ -76,3 +76,13 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per secret found in a document, where it stands and how sure the forest is."""
     return secret_scan.find_secrets(load_table(spark, tables_dir, "documents"), secret_scan.train())
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of the text decoded from them."""
+    return piece_merges.round_trip_digests(load_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best by the terms they share."""
+    return lexical_search.rank_documents(*(load_table(spark, tables_dir, t) for t in ("documents", "benchmark")))

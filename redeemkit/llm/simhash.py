@@ -184,7 +184,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Da
     Rows without an id are all kept, as nothing tells them apart.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept-ids")
-    single = docs.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id is null"))
+    kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
+    # One shuffle of the texts by id serves the join and the choice of one row per id.
+    single = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(docs.where("doc_id is null"))

@@ -102,8 +102,9 @@ def count_trees(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with the columns tree_chars and tree_tokens: the count tree of each ``text``.
 
     The whole text is encoded once; the last step of later counting is ``apply_edits``.
-    A missing text has the tree of an empty one.
+    A missing text has the tree of an empty one.  Columns that already have these names are replaced.
     """
+    docs = docs.drop("tree_chars", "tree_tokens")
     path, at = path or tokenizer_path(), docs.columns.index("text")
     schema = docs.select("*", F.array(F.lit(0)).alias("tree_chars"), F.array(F.lit(0)).alias("tree_tokens")).schema
 

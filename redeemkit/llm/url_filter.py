@@ -8,7 +8,7 @@ decides, whether it allows or blocks.  A longer host goes before a longer path.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: More rules than this (about 1 GB as a trie) are not sent to the executors.
-MOST_RULES = 2_000_000
+#: Rules in one trie, about 200 MB; more rules take several tries, one after the other.
+TRIE_RULES = 400_000
 
 
 class Rule(NamedTuple):
@@ -47,8 +47,6 @@ class UrlTrie:
     """Finds the longest rule that fits a host and path; of equal rules the last one counts."""
 
     def __init__(self, rules: Sequence[Rule]):
-        if len(rules) > MOST_RULES:
-            raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} are broadcast")
         self._root = _Node()
         for rule in rules:
             node = self._root
@@ -82,23 +80,40 @@ class UrlTrie:
         return next((rule for paths in reversed(lists) if (rule := self._on_path(paths, path))), None)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
+def _longer(new: Rule | None, old: Rule | None) -> Rule | None:
+    """The longer of two rules on one URL's way; of equal ones the new one."""
+    if new is None or old is None:
+        return new or old
+    length = lambda rule: (rule.host.count("."), len(rule.host), len(rule.path))
+    return new if length(new) >= length(old) else old
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow", trie_rules: int = TRIE_RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url).
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower
     case, the path from there to ``?`` or ``#``.  Both are empty for a missing URL and one
-    without ``://``.  Where no rule fits, rule is NULL and the verdict ``default``.
+    without ``://``.  Where no rule fits, rule is NULL and the verdict ``default``.  Beyond
+    ``trie_rules`` rules, the pages pass several tries and keep the longest rule of all.
     """
+    part = lambda k: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", k), F.lit(""))
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    found = pages.select(F.col("page_id").cast("long"), F.translate(part(1), capitals, small).alias("host"), part(2).alias("path"), *[F.lit(None).cast("string").alias(f"rule_{f}") for f in Rule._fields])
+    for at in range(0, len(rules), trie_rules):
+        found = found.mapInArrow(_matcher(pages, rules[at : at + trie_rules]), found.schema)
+    verdict = F.coalesce("rule_verdict", F.lit(default))
+    return found.select("page_id", "host", "path", F.concat("rule_host", "rule_path").alias("rule"), verdict.alias("verdict"))
+
+
+def _matcher(pages: DataFrame, rules: Sequence[Rule]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces the rule of each row by the longest of ``rules`` where that one is longer."""
     trie = pages.sparkSession.sparkContext.broadcast(UrlTrie(rules))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = [trie.value.match(h, p) for h, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            names = pa.array([r and f"{r.host}{r.path}" for r in fits], pa.string())
-            verdicts = pa.array([r.verdict if r else default for r in fits], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, names, verdicts], ["page_id", "host", "path", "rule", "verdict"])
+            _, hosts, paths, *before = (c.to_pylist() for c in batch.columns)
+            fits = [_longer(trie.value.match(h, p), Rule(*old) if old[0] else None) for h, p, old in zip(hosts, paths, zip(*before))]
+            columns = [pa.array([r and r[k] for r in fits], pa.string()) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], batch.schema.names)
 
-    part = lambda k: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", k), F.lit(""))
-    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    parts = pages.select(F.col("page_id").cast("long"), F.translate(part(1), capitals, small).alias("host"), part(2).alias("path"))
-    return parts.mapInArrow(run, "page_id long, host string, path string, rule string, verdict string")
+    return run
