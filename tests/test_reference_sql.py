@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-MODULES = ("online", "offline", "customers", "summary", "features", "feed", "views")
+MODULES = ("online", "offline", "customers", "journeys", "summary", "features", "feed", "views")
 
 
 def _cases():
