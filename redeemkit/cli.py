@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from redeemkit.plans import customers, feed, features, model, offline, online, summary, views
+from redeemkit.plans import customers, feed, features, journeys, model, offline, online, summary, views
 
-MODULES = (online, offline, customers, summary, features, model, feed, views)
+MODULES = (online, offline, customers, journeys, summary, features, model, feed, views)
 
 
 def jobs() -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from redeemkit import schemas, session
 from redeemkit.functions import valid_date
-from redeemkit.operators import features, metrics, model
+from redeemkit.operators import calibration, features, metrics, model
 from redeemkit.operators.usage import has_coupon
 from redeemkit.plans._common import log, offline_log, report, scoring_log
 from redeemkit.sources.csv_io import profile_tables, write_csv, write_single_csv
 
+#: Settings compared by ``redemption_model_selection``: regularisation, and elastic-net mixing.
+REGULARISATIONS = (0.001, 0.01, 0.1)
+MIXINGS = (0.0, 0.5, 1.0)
+
 
 def split_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offline log with each row's random side, drawn before any other column is added."""
@@ -115,13 +120,20 @@ def redemption_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def _backtest_months(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    """One row per month of ``fits``: how its coefficients rank and classify that month's ``rows``."""
+def _score_by_table(rows: DataFrame, fits: DataFrame, key: str) -> DataFrame:
+    """``rows`` once for every row of the small table ``fits`` (intercept, weights) with their ``key``, with a ``score``.
+
+    Scores are rounded, so that rows of equal probability tie whatever the last bit of their sums.
+    """
     terms = [F.col(name).cast("double") * F.get("weights", F.lit(k)) for k, name in enumerate(schemas.MODEL_INPUTS)]
     probability = 1 / (1 + F.exp(-(reduce(Column.__add__, terms) + F.col("intercept"))))
-    scored = rows.withColumn("receipt_month", F.date_format("day", "yyyy-MM")).join(F.broadcast(fits), "receipt_month")
-    # Rounded, so that receipts of equal probability tie whatever the last bit of their sums.
-    scored = scored.select(F.col("receipt_month").alias("month"), "Coupon_id", "label", F.round(probability, 12).alias("score"))
+    return rows.join(F.broadcast(fits), key).withColumn("score", F.round(probability, 12))
+
+
+def _backtest_months(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """One row per month of ``fits``: how its coefficients rank and classify that month's ``rows``."""
+    scored = _score_by_table(rows.withColumn("receipt_month", F.date_format("day", "yyyy-MM")), fits, "receipt_month")
+    scored = scored.select(F.col("receipt_month").alias("month"), "Coupon_id", "label", "score")
     counts = scored.groupBy("month").agg(
         F.count("*").alias("validation_rows"),
         F.count_if(F.col("label") == 1).alias("positives"),
@@ -132,6 +144,63 @@ def _backtest_months(rows: DataFrame, fits: DataFrame) -> DataFrame:
     return joined.select("month", "train_rows", "validation_rows", "positives", "auc", "coupon_auc", "accuracy").orderBy("month")
 
 
+def compare_settings(rows: DataFrame, folds: int = 5, regularisations: Sequence[float] = REGULARISATIONS, mixings: Sequence[float] = MIXINGS) -> DataFrame:
+    """(regularisation, mixing, auc, selected): each setting's mean ROC AUC over the ``fold`` s of assembled ``rows``.
+
+    Each fold is ranked by the model fitted on the others; folds that lack a label are left
+    out.  Of settings that do equally well the more regularised one is selected, and without any
+    figure the model's usual setting.
+    """
+    settings = [(float(r), float(m)) for r in regularisations for m in mixings]
+    fits = []
+    for fold in range(folds):
+        train = rows.where(F.col("fold") != fold).select("features", "label").persist()
+        if not train.isEmpty():
+            for r, m in settings:
+                fitted = model.fit_redemption_model(train, reg_param=r, elastic_net=m)
+                fits.append((fold, r, m, float(fitted.intercept), fitted.coefficients.toArray().tolist()))
+        train.unpersist()
+    spark = rows.sparkSession
+    fitted = spark.createDataFrame(fits, "fold int, regularisation double, mixing double, intercept double, weights array<double>")
+    scored = _score_by_table(rows.drop("features"), fitted, "fold")
+    per_setting = metrics.group_auc(scored, "fold", "regularisation", "mixing").groupBy("regularisation", "mixing").agg(F.avg("auc").alias("auc"))
+    found = {(r["regularisation"], r["mixing"]): r["auc"] for r in per_setting.collect()}
+    known = [s for s in settings if found.get(s) is not None]
+    best = max(known, key=lambda s: (found[s], *s)) if known else (model.REG_PARAM, model.ELASTIC_NET)
+    return spark.createDataFrame([(*s, found.get(s), s == best) for s in settings], "regularisation double, mixing double, auc double, selected boolean")
+
+
+def redemption_model_selection(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compares nine settings of the model by cross-validation; scores and exports the test receipts with the best one."""
+    out = output_dir or session.output_dir(spark, "redemption_model_selection")
+    rows = training_rows(offline_log(spark, tables_dir), "corrected").select(*schemas.MODEL_INPUTS, "label")
+    written = session.materialize(rows.withColumn("fold", F.floor(F.rand(model.SPLIT_SEED) * 5).cast("int")), "selection_rows")
+    assembled = model.assemble_features(written)
+    compared = compare_settings(assembled)
+    best = compared.where("selected").first()
+    fitted = model.fit_redemption_model(assembled, reg_param=best["regularisation"], elastic_net=best["mixing"])
+    write_single_csv(model.prediction_table(model.score(fitted, scoring_rows(spark, tables_dir, "corrected"))), f"{out}/predictions")
+    log.info("regularisation %s and mixing %s selected; predictions written to %s", best["regularisation"], best["mixing"], out)
+    session.drop_written(written)
+    return compared
+
+
+def calibrated_predictions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validation rows and test receipts with the fitted probability and one that agrees with observed rates."""
+    out = output_dir or session.output_dir(spark, "calibrated_predictions")
+    fitted = fit_on_split(spark, tables_dir, "corrected", keep_log_columns=True)
+    parts = []
+    for name, rows, label in (("validation", fitted.validation, F.col("label")), ("test", scoring_rows(spark, tables_dir, "corrected"), F.lit(None))):
+        scored = model.score(fitted.model, rows)
+        parts.append(scored.select(F.lit(name).alias("log"), "User_id", "Merchant_id", "Coupon_id", "Date_received", label.cast("int").alias("label"), model.positive_probability().alias("prob")))
+    scored = session.materialize(parts[0].union(parts[1]), "scored_rows")
+    session.drop_written(fitted.train)
+    found = calibration.calibrate(scored, calibration.fit_calibration(scored.where("log = 'validation'")))
+    write_single_csv(found.where("log = 'test'").drop("log", "label"), f"{out}/calibrated_predictions")
+    log.info("calibrated predictions written to %s", out)
+    return found
+
+
 def scoring_rows(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
     """Filled, assembled test receipts."""
     return model.assemble_features(features.fill_features(features.build_features(scoring_log(spark, tables_dir), False, mode)))
