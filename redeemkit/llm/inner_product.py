@@ -4,12 +4,14 @@ Vectors are taken by falling length, in blocks.  All vectors are rotated onto th
 principal axes of the table, where few coordinates carry most of a product.  The
 first coordinates give a partial sum, and by Cauchy-Schwarz the rest adds at most the
 product of the remaining lengths: candidates that cannot reach a query's k-th best
-score so far are dropped, the others scored exactly in integers.
+score so far are dropped, the others scored exactly in integers.  By the same bound a
+query needs vectors of some length at least; queries of like need share a group, and a
+group never meets the blocks that are too short for all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,14 +65,15 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, dims: int, rows: int) -> DataFrame:
-    """``vectors`` by falling length, packed into numbered rows of up to ``rows`` vectors each."""
+    """``vectors`` by falling length, packed into numbered rows of up to ``rows`` vectors each, with the greatest length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, parts, held, number = [], [], 0, TaskContext.get().partitionId() << 32
 
         def packed() -> pa.RecordBatch:
             data = [np.concatenate(ids).astype(np.int64).tobytes(), np.concatenate(parts).tobytes()]
-            return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([x], pa.binary()) for x in data)], ["block", "ids", "vectors"])
+            longest = np.sqrt((parts[0][0].astype(float) ** 2).sum())
+            return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([x], pa.binary()) for x in data), pa.array([longest])], ["block", "ids", "vectors", "longest"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
@@ -86,7 +89,17 @@ def _blocks(vectors: DataFrame, dims: int, rows: int) -> DataFrame:
 
     n = max(1, -(-vectors.count() // rows))
     ordered = vectors.repartitionByRange(n, F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
-    return ordered.select("vec_id", "vector").mapInArrow(run, "block long, ids binary, vectors binary")
+    return ordered.select("vec_id", "vector").mapInArrow(run, "block long, ids binary, vectors binary, longest double")
+
+
+def meetings(blocks: DataFrame, needs: Sequence[float]) -> DataFrame:
+    """``blocks`` once for each group of queries that one of their vectors may be long enough for.
+
+    ``needs`` holds the least length that any query of each group needs, ascending.
+    """
+    # Lengths are rounded sums; a little less than the need is let through.
+    able = F.size(F.filter(F.lit(list(needs)).cast("array<double>"), lambda need: need <= F.col("longest") * (1 + 1e-9)))
+    return blocks.withColumn("part", F.explode(F.sequence(F.lit(0), able - 1))).where(able > 0)
 
 
 def best_of_block(
@@ -137,15 +150,21 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 20, scale: int = 64
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(floors)], ["vec_id", "vector", "floor"])
 
     asked = vectors.where(is_query).select("vec_id", "vector").dropDuplicates(["vec_id"])
-    queries = materialize(asked.mapInArrow(with_floors, "vec_id long, vector array<long>, floor long"), "queries")
+    queries = asked.mapInArrow(with_floors, "vec_id long, vector array<long>, floor long")
+    # A product is at most the product of the lengths: a query needs vectors of floor / length, the null vector any.
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v))
+    queries = materialize(queries.withColumn("need", F.coalesce(F.try_divide(F.col("floor").cast("double"), length), F.lit(float("-inf")))), "queries")
     n_parts = max(1, -(-queries.count() // query_rows))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-    grouped = queries.groupBy(part.alias("part")).agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries"))
+    ranged = queries.repartitionByRange(n_parts, "need", "vec_id").withColumn("part", F.spark_partition_id())
+    grouped = materialize(ranged.groupBy("part").agg(F.min("need").alias("need"), F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")), "query-groups")
+    needs = sorted((r["need"], r["part"]) for r in grouped.select("need", "part").collect())
+    places = F.array_position(F.lit([part for _, part in needs]).cast("array<int>"), F.col("part"))
 
-    # Each block of vectors meets each group of queries once, in whichever task has room.
+    # Each block of vectors meets each group of queries that it may serve once, in whichever task has room.
     blocks = materialize(_blocks(vectors, dims, block_rows), "vector-blocks")
-    meets = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part")
-    pairs = blocks.select("*", meets).join(grouped.join(blocks.select("block", meets), "part"), ["block", "part"])
+    pairs = meetings(blocks, [need for need, _ in needs])
+    keys = pairs.select("block", "part")
+    pairs = pairs.join(grouped.select((places - 1).cast("int").alias("part"), "queries").join(keys, "part"), ["block", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

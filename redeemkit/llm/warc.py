@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemkit.session import materialize
+
 _LINE = "\r\n"
 _HTTP = f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}{_LINE}"
 _RECORDS = "record_id string, record_type string, page_id long, refers_to_record string, payload_digest string, payload_bytes long, payload binary"
@@ -37,10 +39,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
         F.sha1(payload).alias("payload_digest"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
     )
-    headers = headed.where(F.col("payload_bytes") >= min_bytes).select("payload_digest", "page_id")
-    originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    joined = headed.join(originals.drop("n"), "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))).drop("original")
+    headers = materialize(headed.select("payload_digest", "page_id", "payload_bytes").where(F.col("payload_bytes") >= min_bytes), "page-headers").drop("payload_bytes")
+    originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = headers.distinct().join(originals, "payload_digest").where(~F.col("refers_to").eqNullSafe(F.col("page_id")))
+    # Payloads meet their references by page as well, so that the many pages of one payload spread out.
+    same = headed["page_id"].eqNullSafe(revisits["page_id"]) & (headed["payload_digest"] == revisits["payload_digest"])
+    return headed.join(revisits, same, "left").select(headed["*"], revisits["refers_to"])
 
 
 def write_archives(resolved: DataFrame, path: str, records_per_file: int = 20_000) -> None:
@@ -73,19 +77,44 @@ def write_archives(resolved: DataFrame, path: str, records_per_file: int = 20_00
     writer.option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """The headers, by lower-case name, and the block of each record of an uncompressed archive."""
-    at, whole = 0, memoryview(data)
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode("utf-8", "replace").split(_LINE)
+def unpacked(data: memoryview, piece: int = 1 << 20) -> Iterator[bytes]:
+    """A gzip file's content in pieces of at most ``piece`` bytes."""
+    machine = zlib.decompressobj(31)
+    for at in range(0, len(data), piece):
+        part = machine.decompress(data[at : at + piece], piece)
+        while part:
+            yield part
+            part = machine.decompress(machine.unconsumed_tail, piece)
+
+
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, by lower-case name, and the block of each record of an archive; holds one record at a time."""
+    pieces, held = iter(pieces), bytearray()
+
+    def fill(least: int) -> bool:
+        while len(held) < least:
+            part = next(pieces, None)
+            if part is None:
+                return False
+            held.extend(part)
+        return True
+
+    while fill(1):
+        end = held.find(b"\r\n\r\n")
+        while end < 0:
+            if not fill(len(held) + 1):
+                raise ValueError("an archive ends inside a record")
+            end = held.find(b"\r\n\r\n")
+        version, *lines = held[:end].decode("utf-8", "replace").split(_LINE)
         if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
+            raise ValueError("an archive holds something that is no record")
         headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        yield headers, whole[start:at]
-        at += 4
+        stop = end + 4 + int(headers["content-length"])
+        if not fill(stop):
+            raise ValueError("an archive ends inside a record")
+        yield headers, bytes(held[end + 4 : stop])
+        fill(stop + 4)
+        del held[: stop + 4]
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -104,11 +133,11 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch.column(0):
                 rows: list[tuple] = []
-                for headers, block in parse_records(zlib.decompress(content.as_py(), 31)):
+                for headers, block in parse_records(unpacked(memoryview(content.as_buffer()))):
                     kind, page = headers["warc-type"], headers.get("x-page-id")
                     digest, size, payload = headers["warc-payload-digest"].partition(":")[2], None, None
                     if kind == "response":
-                        payload = bytes(block).partition(b"\r\n\r\n")[2]
+                        payload = block.partition(b"\r\n\r\n")[2]
                         digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
                     rows.append((headers["warc-record-id"], kind, int(page) if page else None, headers.get("warc-refers-to"), digest, size, payload if payloads else None))
                     if len(rows) == 500:
