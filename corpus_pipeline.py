@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.llm import line_crf, packing, quality_rules, secret_scan, simhash
-from redeemkit.session import materialize
+from redeemkit.session import drop_written, materialize
 from redeemkit.sources.tables import load_table
 
 
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; the result of each is written before the next one reads it."""
+    """All stages over the documents table; the result of each is written before the next one reads it.
+
+    Only the last result stays; those before are deleted once the next one is written.
+    """
     docs = load_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        kept = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        drop_written(docs)
+        docs = kept
     return docs
