@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit import session
-from redeemkit.operators import journeys, shops
+from redeemkit.operators import journeys, matching, shops
 from redeemkit.plans import _sql as _q
-from redeemkit.plans._common import log, offline_log
+from redeemkit.plans._common import log, offline_log, report
 
 
 def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +55,22 @@ def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shops.demand_shifts(offline_log(spark, tables_dir))
 
 
+def matched_coupon_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later visits of each customer won with a coupon, beside a similar customer of the shop won without one.
+
+    Logs the mean difference in returns over all pairs, and how alike both sides are before and after matching.
+    """
+    customers = session.materialize(matching.shop_customers(offline_log(spark, tables_dir)), "customers")
+    scored = session.materialize(matching.with_coupon_score(customers), "scored-customers")
+    session.drop_written(customers)
+    pairs = matching.match_customers(scored)
+    effect = F.avg(F.col("won.returns") - F.col("plain.returns"))
+    report("matched pairs, mean difference in returns", pairs.where("won is not null and plain is not null").agg(F.count("*"), effect))
+    report("coupon less plain customers in standard deviations: input, before, after matching", matching.balance(scored, pairs))
+    other = [F.col(f"plain.{c}").alias(f"matched_{name}") for c, name in (("User_id", "user"), ("score", "score"), ("returns", "returns"))]
+    return pairs.where("won is not null").select("won.User_id", "won.Merchant_id", "won.score", "won.returns", *other)
+
+
 # Reference SQL (DuckDB) restating the jobs over the tables as views. ----------
 
 _DATED = f"SELECT *, {_q.valid_date('Date')} AS day, {_q.valid_date('Date_received')} AS got, {_q.coupon_present()} AS coupon FROM offline_records"
@@ -122,3 +138,16 @@ EXACT_REACH_SQL = f"""
 SELECT Merchant_id, strftime(day, '%Y-%m') AS month, COUNT(DISTINCT User_id)
 FROM ({_DATED}) WHERE day IS NOT NULL GROUP BY CUBE (Merchant_id, month)
 """
+
+#: The customers that ``matched_coupon_effect`` scores and matches, for distances that are plain numbers.
+CUSTOMER_INPUTS_SQL = f"""
+WITH v AS ({_DATED}),
+f AS (SELECT User_id, Merchant_id, min(day) AS first FROM v WHERE day IS NOT NULL GROUP BY ALL)
+SELECT f.User_id, f.Merchant_id,
+       (SELECT bool_or(coupon) FROM v WHERE v.User_id = f.User_id AND v.Merchant_id = f.Merchant_id AND day = first),
+       first - DATE '1970-01-01',
+       (SELECT COUNT(DISTINCT day) FROM v WHERE v.User_id = f.User_id AND v.Merchant_id <> f.Merchant_id AND day < first),
+       (SELECT COUNT(*) FROM v WHERE v.User_id = f.User_id AND v.Merchant_id <> f.Merchant_id AND coupon AND got < first),
+       (SELECT COUNT(DISTINCT day) FROM v WHERE v.User_id = f.User_id AND v.Merchant_id = f.Merchant_id AND day > first)
+FROM f
+"""

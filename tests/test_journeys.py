@@ -6,12 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from redeemkit import schemas
-from redeemkit.operators import calibration, journeys, shops
+from redeemkit.operators import calibration, journeys, matching, ranking, shops
 from redeemkit.plans import journeys as jobs
 from redeemkit.plans import model
-from tests.compare import duck
+from tests.compare import assert_same, duck
 
 rng = random.Random(4)
 
@@ -118,3 +119,42 @@ def test_best_setting_is_selected(spark):
     assert best["selected"] and best["regularisation"] == 0.001 and best["auc"] > 0.95
     unknown = model.compare_settings(model.model.assemble_features(table.where("label = 1")), folds=2, regularisations=(0.01,), mixings=(0.5, 1.0)).collect()
     assert [(r["auc"], r["selected"]) for r in unknown] == [(None, True), (None, False)]
+
+
+def test_customers_and_their_past(spark, sf0001):
+    got = matching.shop_customers(jobs.offline_log(spark, sf0001)).drop("distance")
+    assert_same(got, duck(sf0001), jobs.CUSTOMER_INPUTS_SQL)
+
+
+def test_matches_are_close_and_none_is_missed(spark):
+    """One shop holds most customers, and scores lie on the borders of cells as well as between them."""
+    scores = [0.0, 0.01, 0.02, 0.5, 1.0, *(rng.random() for _ in range(300)), *(0.3 + k / 400 for k in range(40))]
+    rows = [(f"u{k}", rng.choice(("m1", "m1", "m1", "m2")), rng.random() < rng.choice((0.2, 0.9)), rng.choice(scores)) for k in range(900)]
+    table = spark.createDataFrame(rows, "User_id string, Merchant_id string, coupon boolean, score double")
+    got = matching.match_customers(table).collect()
+    assert sorted(tuple(c) for r in got for c in r if c) == sorted(rows)
+    pairs, alone = [r for r in got if r["won"] and r["plain"]], [r["won"] or r["plain"] for r in got if not (r["won"] and r["plain"])]
+    assert all(w["coupon"] and not p["coupon"] and w["Merchant_id"] == p["Merchant_id"] and abs(w["score"] - p["score"]) <= 0.01 for w, p in pairs)
+    assert len(pairs) > 100 and not [
+        (a, b) for a, b in itertools.combinations(alone, 2) if a["coupon"] != b["coupon"] and a["Merchant_id"] == b["Merchant_id"] and abs(a["score"] - b["score"]) <= 0.01
+    ]
+
+
+def test_matched_customers_are_alike(spark, sf001):
+    customers = matching.with_coupon_score(matching.shop_customers(jobs.offline_log(spark, sf001)))
+    rows = customers.select("coupon", "score", *matching.INPUTS).toPandas().astype(float)
+    # Where the regression fits best, its errors are unrelated to every input.
+    errors = rows["coupon"] - rows["score"]
+    assert all(abs((errors * (rows[c] - rows[c].mean())).mean()) < 1e-4 * (rows[c].std() + 1) for c in matching.INPUTS) and abs(errors.mean()) < 1e-6
+    found = jobs.matched_coupon_effect(spark, sf001).collect()
+    assert len(found) == rows["coupon"].sum() and sum(r["matched_user"] is not None for r in found) > 100
+    assert all(abs(r["after"]) < 0.1 for r in matching.balance(customers, matching.match_customers(customers)).collect())
+    nobody = jobs.matching.with_coupon_score(customers.where("false"))
+    assert matching.match_customers(nobody).count() == 0
+
+
+def test_positions_within_hot_keys(spark):
+    rows = [(rng.choice("aaaaaaab"), rng.random()) for _ in range(500)]
+    got = ranking.rank_within(spark.createDataFrame(rows, "k string, v double"), ["k"], [F.desc("v")]).collect()
+    want = {(k, v): i for key in "ab" for i, (k, v) in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: -r[1]), 1)}
+    assert {(r[0], r[1]): r[2] for r in got} == want
