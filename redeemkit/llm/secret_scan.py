@@ -7,7 +7,8 @@ and ``_``, so that a key at the end of a long address is judged by itself.  Valu
 Most candidates are long words, addresses, paths, numbers, checksums or code.  The forest
 judges each by its length, how often kinds of characters change, how much of it dictionary
 words cover, its form, whether it is part of a path or address, and the words around it.
-Hexadecimal runs count as checksums unless a key word is near.  It is trained on labelled
+Hexadecimal runs count as checksums unless a key word is near, and ids named within web
+addresses as ids.  After "the password is", plain words are no secrets.  It is trained on labelled
 findings: by default on ``example_findings``, to which a table of reviewed ones can be added.
 """
 
@@ -36,13 +37,16 @@ _PASSWORD = r"passwor[dt]|passwd|passphrase|(?<![a-z])pass(?![a-z])|pwd|kennwort
 _KEY = rf"(?:{_PASSWORD}|token(?!i[sz])|secret(?!ar)|(?:api|access|private|account|signing|encryption).?key|credential|bearer|auth(?!or(?!i[sz])))"
 _KEYS = re.compile(f"(?i){_KEY}")
 _OTHER = re.compile(r"(?i)(commit|sha\d*|md5|checksum|digest|hash|uuid|revision|build|order|phone|card|file|path|see|version|base64|integrity)")
+_IS = r"(?<=[ \t])(?:is|was|ist|lautet|est|es)(?::|(?=[ \t]))"
 #: A key word, the rest of its name, and what assigns a value to it; also ``--password value`` and ``Bearer value``.
 _ASSIGNS = (
-    rf"(?:{_KEY}[\w.\-]{{0,40}}[\"'`\\\])]{{0,3}}[ \t]{{0,20}}(?::[ \t]?[\w.\[\]|]{{1,30}}[ \t]=[ \t]|:=|=>|={{2,3}}(?=[ \t]*[\"'`])|=(?!=)|:|>)[ \t]{{0,20}}(?:(?:basic|bearer|token)[ \t]+)?"
+    rf"(?:{_KEY}[\w.\-]{{0,40}}[\"'`\\\])]{{0,3}}[ \t]{{0,20}}(?::[ \t]?[\w.\[\]|]{{1,30}}[ \t]=[ \t]|:=|=>|={{2,3}}(?=[ \t]*[\"'`])|=(?!=)|:|>|{_IS})[ \t]{{0,20}}(?:(?:basic|bearer|token)[ \t]+)?"
     rf"|(?<![\w\-])--(?:\w[\w\-]{{0,40}})??{_KEY}[\w\-]{{0,40}}[ \t]+|\bbearer[ \t]+)"
 )
 _QUOTED = r"(?P<quote>[\"'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)"
 _BARE = r"[\\\"'`]{0,6}(?P<bare>(?:(?![;&,][\"']?\w+[\"']?[=:]|</)\S)+(?<![.,;:)\]}>\"'`\\]))"
+_SAID = re.compile(rf"(?i){_IS}[ \t]+[\"'`]?\Z")
+_NAMED_IN_ADDRESS = re.compile(r"[?&][\w.\-]+=\Z")
 _ASSIGNED = re.compile(f"(?i){_ASSIGNS}(?:{_QUOTED}|{_BARE})")
 _ASSIGNS_HERE = re.compile(rf"(?i){_ASSIGNS}[\\\"'`]{{0,6}}\Z")
 #: Part of each key word, in small letters: texts with none of them assign nothing to a key word.
@@ -100,6 +104,7 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
     near = before.rsplit("\n", 1)[-1]
     quoted = before[-1:] in ("'", '"', "`") and after[:1] in ("'", '"', "`", "\\")
     joined = _JOINED.search(before)[0]
+    address = "://" in named and "://" in named.split()[-1] and not named[-1:].isspace()
     in_address = after[:1] == "@" and _IN_ADDRESS.search(text, max(0, start - 160), end + 1) is not None
     return (
         min(n, 200),
@@ -122,6 +127,9 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> tuple[fl
         re.search(r":[ \t]+$", before) is not None and after[:1] == " ",
         set(value) <= _HEX,
         _covered(joined, words) if joined else -1,
+        _SAID.search(before) is not None,
+        # An id inside an address; what ends one without a name may be a key.
+        value.startswith("//") or (address and (after[:1] == "/" or _NAMED_IN_ADDRESS.search(named) is not None)),
     )
 
 
@@ -176,10 +184,19 @@ def example_findings(n: int = 12_000, seed: int = 7) -> list[Finding]:
         lambda: "_".join(word() for _ in range(rng.randint(3, 6))),
         lambda: f"{word()}-{rng.randint(1, 9)}.{rng.randint(0, 20)}.{rng.randint(0, 20)}-{word()}",
     )
+    verbs = ("is", "is", "is", "was", "ist", "est", "es")
+    said = ("required", "not", "too", "wrong", "case-sensitive", "stored", "at", "the", "valid", "never", "encrypted", "correct", "a", "incorrect", "sent", "set", "falsch", "requis", "obligatorio")
+    site = lambda: f"https://{rng.choice(('www', 'docs', word(1, 2)))}.example.{rng.choice(('com', 'net', 'org'))}/{word(1, 2)}"
+    item = lambda: site() + rng.choice(("?v=%s", "?list=%s", f"?{word(1, 1)}=1&id=%s", "/d/%s/edit", f"/%s/{word(1, 2)}")) % pick(mixed + "-_", 11, 44)
     found = []
     while len(found) < n:
         secret, kind = len(found) % 2, rng.random()
-        if secret and kind < 0.3:
+        if secret and kind < 0.05:
+            place, value = f"{rng.choice(passwords + keys)} {rng.choice(verbs)} %s", chosen()
+            value += "" if re.search(r"[^A-Za-z]", value) else pick(string.digits, 1, 3)
+        elif secret and kind < 0.08:
+            place, value = f"{site()}?{rng.choice(keys)}=%s", random_value()
+        elif secret and kind < 0.3:
             place, value = rng.choice((*(rng.choice(passwords) + a for a in assigns), "--password %s", "<password>%s</password>")), chosen()
         elif secret and kind < 0.4:
             place, value = rng.choice((*(rng.choice(keys) + a for a in assigns), "--token %s", "Authorization: Bearer %s")), short_key()
@@ -188,7 +205,11 @@ def example_findings(n: int = 12_000, seed: int = 7) -> list[Finding]:
         elif secret and kind < 0.7:
             place, value = rng.choice(("%s", "%s", '"%s"', "(%s)", f"{word()}: %s", f"{word()} = %s")), alone()
         elif secret and kind < 0.75:
-            place, value = "/".join(word() for _ in range(rng.randint(3, 30))) + rng.choice("/-_.") + "%s", pick(mixed, 24, 64)
+            place, value = rng.choice(("", "https://")) + "/".join(word() for _ in range(rng.randint(3, 30))) + rng.choice("/-_.") + "%s", pick(mixed, 24, 64)
+        elif not secret and kind < 0.05:
+            place, value = f"{rng.choice(keys + passwords)} {rng.choice(verbs)} %s{rng.choice((' ' + word(), ''))}", rng.choice((*said, word(2, 4), pick(string.digits, 1, 2)))
+        elif not secret and kind < 0.1:
+            place, value = "%s", item()
         elif not secret and kind < 0.15:
             place, value = rng.choice(keys + passwords) + rng.choice(assigns[2:]), rng.choice(stand_ins)
         elif not secret and kind < 0.25:
