@@ -67,8 +67,9 @@ def daily_reach(offline: DataFrame, precision: int = 12) -> DataFrame:
 
     Sketches are HyperLogLog with 2 ** ``precision`` registers; 12 gives a standard error of 1.6%.
     """
-    visits = offline.select("Merchant_id", "User_id", valid_date("Date").alias("day")).where("day is not null")
-    return visits.groupBy("Merchant_id", "day").agg(F.hll_sketch_agg("User_id", F.lit(precision)).alias("sketch"))
+    # Sketches pass over empty texts, so they are given hashes of the users.
+    visits = offline.select("Merchant_id", F.xxhash64("User_id").alias("user"), valid_date("Date").alias("day")).where("day is not null")
+    return visits.groupBy("Merchant_id", "day").agg(F.hll_sketch_agg("user", F.lit(precision)).alias("sketch"))
 
 
 def reach(daily: DataFrame, *groups: str | Column) -> DataFrame:
@@ -76,24 +77,27 @@ def reach(daily: DataFrame, *groups: str | Column) -> DataFrame:
     return daily.cube(*groups).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("customers"))
 
 
-def best_cuts(counts: np.ndarray, cut_cost: float) -> list[int]:
-    """Where to cut a series of daily counts, so that the cost of its runs and cuts is least.
+def best_cuts(at: np.ndarray, counts: np.ndarray, length: int, cut_cost: float) -> list[int]:
+    """Where to cut a series of ``length`` days, with ``counts`` events on the days ``at``, so that its runs and cuts cost least.
 
-    A run of d days with s events costs -2 s ln(s / d), its share of a Poisson likelihood.
+    A run of d days with s events costs -2 s ln(s / d), its share of a Poisson likelihood.  A cut
+    among days without events costs least at either end of them, so only days beside
+    events are tried: the work depends on the days with events, not on the span of the log.
     """
-    total = np.r_[0.0, np.cumsum(counts)]
-    days = np.arange(len(counts) + 1)
-    least, came_from = np.zeros(len(counts) + 1), np.zeros(len(counts) + 1, np.int64)
+    order = np.argsort(at)
+    days = np.unique(np.r_[0, at, at + 1, length])
+    total = np.r_[0.0, np.cumsum(counts[order])][np.searchsorted(at[order], days)]
+    least, came_from = np.zeros(len(days)), np.zeros(len(days), np.int64)
     least[0] = -cut_cost
-    for end in range(1, len(counts) + 1):
+    for end in range(1, len(days)):
         s = total[end] - total[:end]
-        cost = least[:end] + cut_cost - 2 * s * np.log(np.where(s > 0, s, 1) / (end - days[:end]))
+        cost = least[:end] + cut_cost - 2 * s * np.log(np.where(s > 0, s, 1) / (days[end] - days[:end]))
         came_from[end] = cost.argmin()
         least[end] = cost[came_from[end]]
-    cuts, at = [], int(came_from[-1])
-    while at > 0:
-        cuts.append(at)
-        at = int(came_from[at])
+    cuts, k = [], int(came_from[-1])
+    while k > 0:
+        cuts.append(int(days[k]))
+        k = int(came_from[k])
     return cuts[::-1]
 
 
@@ -112,15 +116,15 @@ def demand_shifts(offline: DataFrame, cut_cost: float = 15.0) -> DataFrame:
         for batch in batches:
             rows = []
             for shop, at, n in zip(*(c.to_pylist() for c in batch.columns)):
-                series = np.bincount(at, weights=n, minlength=length)
-                cuts = best_cuts(series, cut_cost)
-                levels = [float(part.mean()) for part in np.split(series, cuts)]
+                cuts = best_cuts(np.array(at), np.array(n), length, cut_cost)
+                edges = np.r_[0, cuts, length]
+                levels = (np.histogram(at, edges, weights=n)[0] / np.diff(edges)).tolist()
                 rows += [(shop, *row) for row in zip(cuts, levels, levels[1:])]
             kinds = (pa.string(), pa.int32(), pa.float64(), pa.float64())
             arrays = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(arrays, ["Merchant_id", "at", "level_before", "level_after"])
 
-    # One short row per shop: a series has no more entries than the log has days.
+    # One short row per shop: it has no more entries than the shop has days with redemptions.
     place = F.date_diff("day", F.lit(first).cast("date"))
     series = daily.groupBy("Merchant_id").agg(F.collect_list(F.struct(place.alias("at"), "n")).alias("x")).select("Merchant_id", "x.at", "x.n")
     found = series.mapInArrow(run, "Merchant_id string, at int, level_before double, level_after double")

@@ -75,6 +75,12 @@ def test_reach_is_close_to_exact_counts(spark, sf001, tmp_path):
     assert got.keys() == want.keys() and max(errors) < 0.1 and sorted(errors)[int(0.95 * len(errors))] < 0.04
 
 
+def test_customers_without_a_name_are_reached_too(spark):
+    rows = [(u, "m1", "null", "null", "1", "null", f"202101{d:02d}") for u in ("", "u1") for d in (1, 2)]
+    got = shops.reach(shops.daily_reach(spark.createDataFrame(rows, schemas.OFFLINE_SCHEMA)), "Merchant_id").collect()
+    assert {r[0]: round(r[1], 3) for r in got} == {"m1": 2.0, None: 2.0}
+
+
 def _cost(series, cuts):
     return sum(-2 * s * math.log(s / len(p)) for p in np.split(series, cuts) if (s := p.sum())) + 15 * len(cuts)
 
@@ -83,7 +89,8 @@ def test_cuts_cost_least():
     for _ in range(30):
         series = np.array([rng.choice((0, 0, 1, 9, 30)) if i % 5 else 8 for i in range(9)])
         best = min(_cost(series, list(c)) for n in range(9) for c in itertools.combinations(range(1, 9), n))
-        assert _cost(series, shops.best_cuts(series, 15.0)) == pytest.approx(best)
+        at = np.flatnonzero(series)[::-1]
+        assert _cost(series, shops.best_cuts(at, series[at], len(series), 15.0)) == pytest.approx(best)
 
 
 def test_shops_change_their_level(spark):
@@ -93,6 +100,10 @@ def test_shops_change_their_level(spark):
     got = shops.demand_shifts(spark.createDataFrame(rows, schemas.OFFLINE_SCHEMA)).collect()
     assert [(r[0], str(r[1]), r[2], r[3]) for r in got] == [("m1", "2021-01-13", 1.0, 9.0)]
     assert shops.demand_shifts(spark.createDataFrame([], schemas.OFFLINE_SCHEMA)).count() == 0
+    # A single date far in the future stretches every series by millions of days.
+    late = spark.createDataFrame([*rows, ("u", "m4", "c", "0.9", "1", day(0), "99991231")], schemas.OFFLINE_SCHEMA)
+    shifts = {(r[0], str(r[1])) for r in shops.demand_shifts(late).collect()}
+    assert shifts == {("m1", "2021-01-13"), ("m1", "2021-01-31"), ("m2", "2021-01-29"), ("m4", "9999-12-31")}
 
 
 def test_calibrated_rates_never_fall_and_match_the_labels(spark, sf0001, tmp_path):
